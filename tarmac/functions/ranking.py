@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.sources.sinks import checkpoint_root
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
@@ -27,6 +29,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
     )
+    checkpoint_root(spark)
     parts = parts.checkpoint(eager=True)
     local = parts.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))

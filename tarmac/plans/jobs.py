@@ -3,8 +3,8 @@ exploration, forecast and dashboard runs.
 
 Every job writes complete results with overwrite semantics (or, for merges,
 rewrites only the touched ``year`` partitions), so rerunning a job or
-restarting it after a failure leaves the same tables. Output folders live
-under :func:`tarmac.sources.sinks.output_root`.
+restarting it after a failure leaves the same tables. Output folders come
+from :func:`tarmac.sources.sinks.job_folder`, one per job and input.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tarmac.operators.fleet import fleet_delays
 from tarmac.operators.ranking import top_airports_by_year
 from tarmac.operators.segments import clean_segments, rejected_segments
 from tarmac.plans import forecasts
-from tarmac.sources.sinks import checkpoint_root, output_root, write_table
+from tarmac.sources.sinks import checkpoint_root, job_folder, write_table
 from tarmac.sources.tables import (
     DELAY_SCHEMA,
     SEGMENT_SCHEMA,
@@ -34,10 +34,6 @@ from tarmac.sources.tables import (
 DEFAULT_CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
-def _path(spark: SparkSession, *parts: str) -> str:
-    return os.path.join(output_root(spark), *parts)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -109,7 +105,7 @@ def merge_into_delay_table(spark: SparkSession, table_path: str, batch_raw: Data
 
 def ingest_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the current delay table and its quarantine from ``tables_dir``."""
-    root = _path(spark, "delay_reports")
+    root = job_folder(spark, "delay_reports", tables_dir)
     return publish_delay_reports(
         spark, load_delays(spark, tables_dir),
         os.path.join(root, "current"), os.path.join(root, "quarantine"),
@@ -123,7 +119,7 @@ def merge_delay_revisions(spark: SparkSession, tables_dir: str,
     cut = int(cutoff.timestamp() * 1_000_000)
     before = raw.where(F.unix_micros("loaded_at") < F.lit(cut))
     after = raw.where(~(F.unix_micros("loaded_at") < F.lit(cut)))
-    root = _path(spark, "delay_revisions")
+    root = job_folder(spark, "delay_revisions", tables_dir)
     table = os.path.join(root, "current")
     quarantine = os.path.join(root, "quarantine")
     publish_delay_reports(spark, before, table, os.path.join(quarantine, "initial"))
@@ -137,7 +133,7 @@ def merge_delay_revisions(spark: SparkSession, tables_dir: str,
 def ingest_flight_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish distinct valid segment rows, partitioned by year and month."""
     raw = load_segments(spark, tables_dir)
-    root = _path(spark, "flight_segments")
+    root = job_folder(spark, "flight_segments", tables_dir)
     write_table(rejected_segments(raw), os.path.join(root, "quarantine"))
     write_table(clean_segments(raw), os.path.join(root, "current"), ["year", "month"])
     names = [c.lower() for c in SEGMENT_SCHEMA.names]
@@ -147,7 +143,7 @@ def ingest_flight_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_aircraft_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the aircraft lookup with repeated ids flagged."""
-    path = _path(spark, "aircraft_types")
+    path = job_folder(spark, "aircraft_types", tables_dir)
     write_table(quality.ingest_aircraft_types(load_aircraft_types(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
@@ -174,7 +170,7 @@ def carrier_features(kept: DataFrame) -> DataFrame:
 
 def save_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the carrier model's feature table (overwritten on rerun) and read it back."""
-    path = _path(spark, "carrier_features")
+    path = job_folder(spark, "carrier_features", tables_dir)
     write_table(carrier_features(prepare.exclude_years(load_delays(spark, tables_dir))), path)
     return spark.read.parquet(path)
 
@@ -195,7 +191,7 @@ def delay_exploration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     try:
         kept = prepare.exclude_years(needed)
-        root = _path(spark, "exploration")
+        root = job_folder(spark, "exploration", tables_dir)
         results = {
             "total_row_count": summaries.row_count(needed),
             "monthly_delay_counts": summaries.monthly_delay_counts(kept),
@@ -230,7 +226,7 @@ def delay_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = prepare.exclude_years(delays)
     segments = load_segments(spark, tables_dir)
     types = load_aircraft_types(spark, tables_dir)
-    root = _path(spark, "dashboard")
+    root = job_folder(spark, "dashboard", tables_dir)
 
     forest = forecasts.fit_airport_forest(kept)
     monthly = forecasts.airport_forecast_monthly(kept, model=forest)

@@ -9,6 +9,7 @@ machine-local path.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -56,6 +57,17 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark), "tarmac-output")
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Output folder of ``job`` run on the input at ``source``.
+
+    Runs over different inputs get different folders (keyed by a digest of
+    the source path), so they never overwrite or resume each other's tables
+    and stream checkpoints.
+    """
+    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(output_root(spark), job, digest)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import utc_date
 from tarmac.plans.jobs import merge_into_delay_table, read_delay_table
-from tarmac.sources.sinks import output_root, write_table
+from tarmac.sources.sinks import job_folder, write_table
 from tarmac.sources.tables import DELAY_SCHEMA, DELAY_TABLE, conform
 
 
@@ -62,7 +62,7 @@ def run_delay_report_stream(spark: SparkSession, source: str, table: str, quaran
 
 def stream_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the current delay table up to date from the delay table read as a stream."""
-    root = os.path.join(output_root(spark), "delay_stream")
+    root = job_folder(spark, "delay_stream", tables_dir)
     table = os.path.join(root, "current")
     run_delay_report_stream(
         spark,
@@ -105,7 +105,7 @@ def run_windowed_count_stream(spark: SparkSession, source: str, table: str, chec
 
 def stream_delay_windowed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports per carrier and UTC load day, from the delay table read as a stream."""
-    root = os.path.join(output_root(spark), "delay_windowed_counts")
+    root = job_folder(spark, "delay_windowed_counts", tables_dir)
     table = os.path.join(root, "counts")
     run_windowed_count_stream(
         spark, delay_files(tables_dir), table, os.path.join(root, "_checkpoint")
