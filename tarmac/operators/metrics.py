@@ -70,14 +70,14 @@ def cancellation_rate_by_carrier_month(current: DataFrame) -> DataFrame:
 def airport_delay_year_over_year(current: DataFrame) -> DataFrame:
     """Each airport's yearly minutes beside the previous calendar year's.
 
-    The previous year is found by an equi-join on ``year - 1`` rather than a
-    ``lag``, so a missing year gives null instead of an older year's value.
+    ``lag`` over the airport's yearly totals (a handful of rows per airport)
+    gives the previous row; it counts only when that row is exactly the year
+    before, so a gap gives null.
     """
     yearly = current.groupBy("airport", "year").agg(sum_or_zero("arr_delay").alias("minutes"))
-    prev = yearly.select(
-        "airport", (F.col("year") + 1).alias("year"), F.col("minutes").alias("prev_minutes")
-    )
-    out = yearly.join(prev, ["airport", "year"], "left")
+    w = Window.partitionBy("airport").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("minutes").over(w))
+    out = yearly.withColumn("prev_minutes", prev)
     return out.select(
         "airport",
         "year",
@@ -126,7 +126,11 @@ def carrier_rank_by_year(current: DataFrame) -> DataFrame:
 
 
 def airport_seasonality(current: DataFrame, excluded_years=PANDEMIC_YEARS) -> DataFrame:
-    """Each calendar month's delay per flight at an airport over its overall level."""
+    """Each calendar month's delay per flight at an airport over its overall level.
+
+    The airport's overall level is a window sum over its (at most twelve)
+    monthly rows, so the monthly totals are computed once.
+    """
     rows = current.where(
         ~F.col("year").isin(*excluded_years)
         & F.col("arr_flights").isNotNull()
@@ -135,23 +139,26 @@ def airport_seasonality(current: DataFrame, excluded_years=PANDEMIC_YEARS) -> Da
     monthly = rows.groupBy("airport", "month").agg(
         F.sum("arr_delay").alias("_min"), F.sum("arr_flights").alias("_fl")
     )
-    overall = monthly.groupBy("airport").agg(
-        ratio(F.sum("_min"), F.sum("_fl")).alias("overall_rate")
-    )
-    out = monthly.withColumn("month_rate", ratio("_min", "_fl")).join(overall, "airport")
-    return out.select(
-        "airport", "month", "month_rate", "overall_rate",
-        ratio("month_rate", "overall_rate").alias("index"),
+    w = Window.partitionBy("airport")
+    out = monthly.select(
+        "airport",
+        "month",
+        ratio("_min", "_fl").alias("month_rate"),
+        ratio(F.sum("_min").over(w), F.sum("_fl").over(w)).alias("overall_rate"),
     )
+    return out.withColumn("index", ratio("month_rate", "overall_rate"))
 
 
 def pandemic_recovery_by_airport(current: DataFrame, base_year: int = 2019) -> DataFrame:
-    """Flights per airport and year relative to the airport's ``base_year``."""
+    """Flights per airport and year relative to the airport's ``base_year``.
+
+    The base is picked from the airport's yearly rows with a window, so the
+    yearly totals are computed once.
+    """
     yearly = current.groupBy("airport", "year").agg(sum_or_zero("arr_flights").alias("flights"))
-    base = yearly.where(F.col("year") == base_year).select(
-        "airport", F.col("flights").alias("base_2019")
-    )
-    return yearly.join(base, "airport").select(
+    base = F.max(F.when(F.col("year") == base_year, F.col("flights"))).over(Window.partitionBy("airport"))
+    out = yearly.withColumn("base_2019", base).where(F.col("base_2019").isNotNull())
+    return out.select(
         "airport", "year", "flights", "base_2019", ratio("flights", "base_2019").alias("ratio")
     )
 

@@ -77,13 +77,13 @@ def hub_traffic_share(segments: DataFrame) -> DataFrame:
     per_origin = segments.distinct().groupBy("YEAR", "ORIGIN").agg(
         F.sum("DEPARTURES_PERFORMED").alias("departures")
     )
-    totals = per_origin.groupBy("YEAR").agg(F.sum("departures").alias("_total"))
-    w = Window.partitionBy("YEAR").orderBy(F.col("departures").desc(), F.col("ORIGIN").asc())
-    return per_origin.join(totals, "YEAR").select(
+    year = Window.partitionBy("YEAR")
+    w = year.orderBy(F.col("departures").desc(), F.col("ORIGIN").asc())
+    return per_origin.select(
         "YEAR",
         "ORIGIN",
         "departures",
-        ratio("departures", "_total").alias("share"),
+        ratio("departures", F.sum("departures").over(year)).alias("share"),
         F.row_number().over(w).cast("int").alias("rank"),
     )
 

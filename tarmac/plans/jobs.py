@@ -135,7 +135,10 @@ def ingest_flight_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = load_segments(spark, tables_dir)
     root = job_folder(spark, "flight_segments", tables_dir)
     write_table(rejected_segments(raw), os.path.join(root, "quarantine"))
-    write_table(clean_segments(raw), os.path.join(root, "current"), ["year", "month"])
+    # Rows of one month sit together in each task, so every task writes its
+    # months one after another instead of holding a file open per month.
+    clean = clean_segments(raw).sortWithinPartitions("year", "month")
+    write_table(clean, os.path.join(root, "current"), ["year", "month"])
     names = [c.lower() for c in SEGMENT_SCHEMA.names]
     schema = ", ".join(f"{c.lower()} {f.dataType.simpleString()}" for c, f in zip(SEGMENT_SCHEMA.names, SEGMENT_SCHEMA.fields))
     return spark.read.schema(schema).parquet(os.path.join(root, "current")).select(*names)
