@@ -78,7 +78,7 @@ def linear_coefficients(model: PipelineModel) -> tuple[float, float, float]:
 
 def fit_forest(indexed_source: DataFrame, training: DataFrame, key: str = "airport",
                label: str = "arr_delay", trees: int = 50, depth: int = 7, max_bins: int = 512,
-               seed: int = 42, partitions: int = 8) -> PipelineModel:
+               seed: int = 42, partitions: int = 8, handle_invalid: str = "error") -> PipelineModel:
     """Random-forest regression on ``[index(key), month]``, the index categorical.
 
     The dictionary is fitted on ``indexed_source`` (before incomplete rows are
@@ -86,8 +86,9 @@ def fit_forest(indexed_source: DataFrame, training: DataFrame, key: str = "airpo
     labels, as a categorical feature needs one bin per category. The training
     rows are hash-partitioned to a fixed count and sorted within partitions
     first, which makes the forest identical for any input partitioning.
+    ``handle_invalid`` decides what scoring does with an unseen key.
     """
-    index = fit_category_index(indexed_source, key)
+    index = fit_category_index(indexed_source, key, handle_invalid)
     bins = max(max_bins, len(index.labels))
     indexed = index.transform(training.where(F.col(key).isNotNull()))
     laid_out = indexed.repartition(partitions, key, "month").sortWithinPartitions(

@@ -133,3 +133,27 @@ def airport_forecast_top(annual: DataFrame, k: int = 10) -> DataFrame:
 def airport_forecast_top_monthly(monthly: DataFrame, top: DataFrame) -> DataFrame:
     """Monthly curves of the top airports (a semi-join with the bounded top-k)."""
     return keep_keys(monthly, top, "airport")
+
+
+def airport_forecast_evaluation(kept: DataFrame, **params) -> DataFrame:
+    """Held-out error of the airport forest beside a constant-mean baseline.
+
+    Complete airport rows are split by the repeatable key hash; the forest
+    (dictionary and trees) is fitted on the train side only and scored on test
+    rows of airports seen in training. Output: one row per ``model``
+    ('random_forest', 'train_mean') with ``n, rmse, mae, r2``.
+    """
+    complete = complete_rows(kept, ("airport", "month", "arr_delay"), keep_only=False)
+    rows = models.train_test_split(complete).select("airport", "month", "arr_delay", "split")
+    train = rows.where(F.col("split") == models.TRAIN)
+    test = rows.where(F.col("split") == models.TEST)
+    model = models.fit_forest(train, train, handle_invalid="skip", **params)
+    scored = models.score(model, test).select("arr_delay", "prediction")
+    mean = train.agg(F.avg("arr_delay").alias("prediction"))
+    # The mean is a single row; attach it to every scored row by a constant key.
+    baseline = scored.select("arr_delay").withColumn("_k", F.lit(0)).join(
+        F.broadcast(mean.withColumn("_k", F.lit(0))), "_k"
+    ).drop("_k")
+    return models.evaluate_model(scored).select(F.lit("random_forest").alias("model"), "*").unionByName(
+        models.evaluate_model(baseline).select(F.lit("train_mean").alias("model"), "*")
+    )

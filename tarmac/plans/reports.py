@@ -221,6 +221,11 @@ def airport_forecast_top_monthly(spark: SparkSession, tables_dir: str) -> DataFr
     return forecasts.airport_forecast_top_monthly(monthly, top)
 
 
+def airport_forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the airport forest and of a constant-mean baseline."""
+    return forecasts.airport_forecast_evaluation(_kept(spark, tables_dir))
+
+
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete kept rows with their repeatable train/test ``split``."""
     rows = prepare.complete_rows(_kept(spark, tables_dir), ("carrier", "month", "arr_delay"), keep_only=False)

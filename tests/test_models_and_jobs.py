@@ -66,6 +66,14 @@ def test_forest_beats_constant_on_held_out_rows(kept01):
     assert forest_rmse < const_rmse
 
 
+def test_airport_forecast_evaluation(spark, sf01):
+    rows = {r["model"]: r for r in reports.airport_forecast_evaluation(spark, sf01).collect()}
+    assert set(rows) == {"random_forest", "train_mean"}
+    assert rows["random_forest"]["n"] == rows["train_mean"]["n"] > 0
+    assert rows["random_forest"]["rmse"] < rows["train_mean"]["rmse"]
+    assert rows["random_forest"]["mae"] <= rows["random_forest"]["rmse"]
+
+
 def test_split_is_repeatable_and_near_80_percent(spark, sf01):
     a = reports.train_test_split(spark, sf01)
     b = reports.train_test_split(spark, sf01).repartition(7)
