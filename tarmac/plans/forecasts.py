@@ -157,3 +157,26 @@ def airport_forecast_evaluation(kept: DataFrame, **params) -> DataFrame:
     return models.evaluate_model(scored).select(F.lit("random_forest").alias("model"), "*").unionByName(
         models.evaluate_model(baseline).select(F.lit("train_mean").alias("model"), "*")
     )
+
+
+def carrier_model_coefficients(kept: DataFrame) -> DataFrame:
+    """The fitted linear carrier model as a table: ``term, value``.
+
+    Terms are 'intercept', 'carrier_index' and 'month'; the model is the one
+    :func:`carrier_forecast` scores with.
+    """
+    model = models.fit_linear(carrier_training_rows(kept))
+    b0, b1, b2 = models.linear_coefficients(model)
+    return kept.sparkSession.createDataFrame(
+        [("intercept", b0), ("carrier_index", b1), ("month", b2)], "term string, value double"
+    )
+
+
+def airport_forest_importances(kept: DataFrame, **params) -> DataFrame:
+    """Feature importances of the airport forest: ``feature, importance`` (sum to 1)."""
+    model = fit_airport_forest(kept, **params)
+    importances = model.stages[-1].featureImportances.toArray()
+    names = ("airport_index", "month")
+    return kept.sparkSession.createDataFrame(
+        [(n, float(v)) for n, v in zip(names, importances)], "feature string, importance double"
+    )

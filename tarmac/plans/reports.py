@@ -226,6 +226,16 @@ def airport_forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFra
     return forecasts.airport_forecast_evaluation(_kept(spark, tables_dir))
 
 
+def carrier_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and slopes of the linear carrier model fitted on kept years."""
+    return forecasts.carrier_model_coefficients(_kept(spark, tables_dir))
+
+
+def airport_forest_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the airport and the month each contribute to the airport forest."""
+    return forecasts.airport_forest_importances(_kept(spark, tables_dir))
+
+
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete kept rows with their repeatable train/test ``split``."""
     rows = prepare.complete_rows(_kept(spark, tables_dir), ("carrier", "month", "arr_delay"), keep_only=False)

@@ -74,6 +74,15 @@ def test_airport_forecast_evaluation(spark, sf01):
     assert rows["random_forest"]["mae"] <= rows["random_forest"]["rmse"]
 
 
+def test_model_tables(spark, sf01, kept01):
+    coef = {r["term"]: r["value"] for r in reports.carrier_model_coefficients(spark, sf01).collect()}
+    model = models.fit_linear(forecasts.carrier_training_rows(kept01))
+    assert (coef["intercept"], coef["carrier_index"], coef["month"]) == pytest.approx(models.linear_coefficients(model))
+    imp = {r["feature"]: r["importance"] for r in reports.airport_forest_importances(spark, sf01).collect()}
+    assert set(imp) == {"airport_index", "month"}
+    assert sum(imp.values()) == pytest.approx(1.0)
+
+
 def test_split_is_repeatable_and_near_80_percent(spark, sf01):
     a = reports.train_test_split(spark, sf01)
     b = reports.train_test_split(spark, sf01).repartition(7)
