@@ -45,6 +45,34 @@ def cause_share_by_carrier(current: DataFrame) -> DataFrame:
     )
 
 
+def delay_cause_trend_by_airport(current: DataFrame, excluded_years=PANDEMIC_YEARS) -> DataFrame:
+    """Yearly share of each delay cause at each airport, with its change from the year before.
+
+    Kept years only; rows count when all five cause minutes are present.
+    ``share_change`` is the share minus the same airport's share of that cause
+    in the previous calendar year (null when that year has no row). The
+    ``lag`` runs over one short series per airport and cause.
+    """
+    complete = current.where(~F.col("year").isin(*excluded_years))
+    for _, c in CAUSES:
+        complete = complete.where(F.col(c).isNotNull())
+    agg = complete.groupBy("airport", "year").agg(*[F.sum(c).alias(c) for _, c in CAUSES])
+    total = None
+    for _, c in CAUSES:
+        total = F.col(c) if total is None else total + F.col(c)
+    causes = F.array(*[
+        F.struct(F.lit(name).alias("cause"), F.col(c).alias("minutes")) for name, c in CAUSES
+    ])
+    long = agg.select("airport", "year", total.alias("_total"), F.inline(causes)).withColumn(
+        "share", ratio("minutes", "_total")
+    )
+    w = Window.partitionBy("airport", "cause").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("share").over(w))
+    return long.select(
+        "airport", "year", "cause", "minutes", "share", (F.col("share") - prev).alias("share_change")
+    )
+
+
 def delay_per_arrival_by_airport_month(current: DataFrame) -> DataFrame:
     """Delay minutes per arriving flight per airport, year and month (carriers pooled)."""
     both = F.col("arr_flights").isNotNull() & F.col("arr_delay").isNotNull()

@@ -276,6 +276,11 @@ def cause_share_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.cause_share_by_carrier(_current(spark, tables_dir))
 
 
+def delay_cause_trend_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly share of each delay cause per airport and its change from the year before."""
+    return metrics.delay_cause_trend_by_airport(_current(spark, tables_dir))
+
+
 def delay_per_arrival_by_airport_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay minutes per arriving flight per airport and month."""
     return metrics.delay_per_arrival_by_airport_month(_current(spark, tables_dir))
