@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, one ``<query name>.sql`` file each in ``sql/``.
+"""SQL statements of report results, one ``<query name>.sql`` file each in ``sql/``.
 
 Each file states a report's result in plain SQL over views named after the
 input tables (``delay_causes``, ``flight_segments``, ``aircraft_types``). The
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name to SQL text, for every ``.sql`` file in the ``sql`` folder."""
     folder = resources.files("tarmac.plans") / "sql"
     out = {}
