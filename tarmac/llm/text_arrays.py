@@ -25,10 +25,13 @@ SPACE[9:14] = True
 SPACE[32] = True
 
 
-def text_slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of rows of about ``limit`` bytes: first row, last row + 1, bytes, offsets.
+def text_slices(
+    column: pa.Array, limit: int = 1 << 20, rows: int = 2048
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of at most ``rows`` rows and about ``limit`` bytes.
 
-    A longer text is a run of its own, and a null is an empty text.
+    Gives first row, last row + 1, the bytes and the texts' offsets in them. A
+    longer text is a run of its own, and a null is an empty text.
     """
     if not pa.types.is_large_string(column.type):
         column = column.cast(pa.large_string())
@@ -40,7 +43,7 @@ def text_slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, i
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
-        last = min(max(last, first + 1), n)
+        last = min(max(last, first + 1), first + rows, n)
         yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
