@@ -13,7 +13,8 @@ import pyarrow as pa
 
 #: Random odd factors and byte codes for the hashes, drawn from a fixed seed.
 _RNG = np.random.default_rng(20240229)
-_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
+_CODES = BYTE_CODES.copy()
 _CODES[65:91] = _CODES[97:123]  # A-Z count as a-z
 _BASE = np.uint64(int(_RNG.integers(2**62, 2**63)) | 5)
 _STEP = np.uint64(int(_RNG.integers(2**62, 2**63)) | 1)
@@ -67,6 +68,18 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0][:n], _POWERS[1][:n]
 
 
+class RunHashes:
+    """Hashes of any runs of bytes of one array, each found in constant time."""
+
+    def __init__(self, data: np.ndarray, codes: np.ndarray = _CODES):
+        up, self._down = _powers(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(codes[data] * up[: len(data)], out=self._sums[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[end] - self._sums[start]) * self._down[start])
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each lower-cased word, and ``offsets`` of the texts in that array.
 
@@ -82,10 +95,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     begins[1:] &= ~inside[:-1] | breaks[1:n]
     ends[:-1] &= ~inside[1:] | breaks[1:n]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[:n], out=sums[1:])
-    return mixed((sums[end] - sums[start]) * down[start]), np.searchsorted(start, offsets)
+    return RunHashes(data)(start, end), np.searchsorted(start, offsets)
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
