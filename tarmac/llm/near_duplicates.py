@@ -6,10 +6,11 @@ shingle. Four values make a band, and documents that agree on a band are
 candidates.
 
 Within a band's group every document is first compared with the group's
-smallest one, which already connects most copies. Only documents that are
-still in different components are then compared with each other. A pair whose
-signatures agree too little is skipped, and every other pair is confirmed by
-counting the shingles that the two whole texts share.
+smallest one, its pivot, which already connects most copies. What is then still
+apart from the pivot is compared with the pivot's other candidates, in blocks
+of bounded size, so a group of any size is spread over many tasks and no list
+of pairs is ever written. Every link is confirmed by counting the shingles that
+the two whole texts share.
 """
 
 from __future__ import annotations
@@ -32,11 +33,10 @@ _RNG = np.random.default_rng(7)
 _TURNS = _RNG.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64)
 _FACTORS = _RNG.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-#: Signature values, of 128, on which a pair has to agree to be confirmed. A
-#: pair at the default similarity of 0.75 agrees on 96 with a deviation of 5.
-LEAST_AGREEMENT = 70
+#: Documents on either side of one block comparison, about.
+BLOCK = 256
 
-SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, signature binary"
+SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -68,7 +68,6 @@ def _sketcher(size: int) -> Callable:
                 n = len(counts)
                 sums = np.zeros((2, n), np.int64)
                 keys = np.zeros((n, bands), np.uint64)
-                tags = np.zeros((n, 2 * PERMUTATIONS), np.uint8)
                 if full.any():
                     at = offsets[:-1][full]
                     for k in range(2):
@@ -77,7 +76,7 @@ def _sketcher(size: int) -> Callable:
                     key = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(at), bands))
                     for k in range(ROWS):
                         key = mixed(key * _FACTORS[0] + values[:, k::ROWS])
-                    keys[full], tags[full] = key, values.astype(np.uint8)
+                    keys[full] = key
                 ends = np.where(full, bands, 0).cumsum()
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -86,9 +85,8 @@ def _sketcher(size: int) -> Callable:
                             pa.array(np.concatenate([[0], ends]).astype(np.int32)),
                             pa.array(keys[full].view(np.int64).ravel()),
                         ),
-                        pa.array([t.tobytes() for t in tags], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
                 )
                 row += n
 
@@ -110,18 +108,6 @@ def _set_reader(size: int) -> Callable:
     return read
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree on enough values."""
-    for batch in batches:
-        if batch.num_rows:
-            one, other = (
-                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                for c in ("signature_a", "signature_b")
-            )
-            near = (one == other).sum(axis=1) >= LEAST_AGREEMENT
-            yield batch.select(["a", "b"]).filter(pa.array(near))
-
-
 def _confirmer(percent: int) -> Callable:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,24 +122,73 @@ def _confirmer(percent: int) -> Callable:
     return confirm
 
 
-def _attach(pairs: DataFrame, facts: DataFrame, value: str) -> DataFrame:
-    """Put ``value`` of both documents beside each pair."""
+def _block_links(percent: int) -> Callable:
+    def compare(unit: pa.Table) -> pa.Table:
+        """Links that connect the unit's components: at most one less than it has documents."""
+        unit = unit.combine_chunks()
+        docs, label = (unit[c].to_numpy().copy() for c in ("doc_id", "component"))
+        late = unit["late"].to_numpy(zero_copy_only=False)
+        sets = [np.frombuffer(x, np.uint64) for x in unit["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        at = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+        marked = np.zeros(len(shingle), np.int32)
+        a, b = [], []
+        for x in np.flatnonzero(late):
+            own = shingle[at[x]:at[x] + sizes[x]]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[shingle], at)
+            marked[own] = 0
+            near = 100 * shared >= percent * (sizes + sizes[x] - shared)
+            for y in np.flatnonzero(near & (label != label[x])):
+                if label[y] != label[x]:
+                    a.append(docs[x])
+                    b.append(docs[y])
+                    label[label == label[y]] = label[x]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _pivot_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` that reach the similarity."""
     for side in ("a", "b"):
         pairs = pairs.join(
-            facts.select(F.col("doc_id").alias(side), F.col(value).alias(f"{value}_{side}")), side
+            sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side
         )
-    return pairs
+    return pairs.mapInArrow(_confirmer(percent), "a bigint, b bigint")
 
 
-def _links(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the candidate ``pairs`` that reach the similarity, confirmed on whole texts."""
-    likely = saved(_attach(pairs, sketches, "signature").mapInArrow(_agreeing, "a bigint, b bigint"))
-    named = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(
-        docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
-        .mapInArrow(_set_reader(size), "doc_id bigint, shingles binary").dropDuplicates(["doc_id"])
+def _remaining_links(pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between candidates of one pivot that the links found so far leave apart.
+
+    Documents outside the pivot's component ("late" ones) meet all candidates.
+    Both sides are cut into blocks, and each pair of blocks is a unit of work.
+    """
+    known = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+    placed = pairs.join(known("a"), "a", "left").join(known("b"), "b", "left").select(
+        F.col("b").alias("pivot"), F.col("a").alias("doc_id"), F.coalesce("component_a", "a").alias("component"),
+        (F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).alias("late"),
+    )
+    blocks = placed.groupBy("pivot").agg(
+        F.ceil(F.count_if("late") / BLOCK).alias("late_blocks"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("all_blocks")
+    ).where("late_blocks > 0")
+    placed = placed.join(blocks, "pivot")
+    own = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    fields = ["pivot", "doc_id", "component"]
+    units = placed.where("late").select(
+        *fields, "late", own("late_blocks").alias("i"), each("all_blocks").alias("j")
+    ).unionByName(
+        placed.select(
+            *fields, F.lit(False).alias("late"), each("late_blocks").alias("i"),
+            own("all_blocks").alias("j"),
+        )
+    )
+    return (
+        units.join(sets, "doc_id").groupBy("pivot", "i", "j")
+        .applyInArrow(_block_links(percent), "a bigint, b bigint")
     )
-    return saved(_attach(likely, sets, "shingles").mapInArrow(_confirmer(percent), "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 75) -> DataFrame:
@@ -178,30 +213,16 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 75) -
         .dropDuplicates(["doc_id"])
     )
     banded = distinct.select(F.explode("bands").alias("band"), F.col("doc_id").alias("a"))
-    groups = banded.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most")
-    members = saved(banded.join(groups.select("band", "b"), "band"))
+    pivots = banded.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most")
+    pairs = saved(banded.join(pivots.select("band", "b"), "band").where("a > b").select("a", "b").distinct())
 
-    links = _links(
-        docs, distinct, members.where("a > b").select("a", "b").distinct(), shingle_size, percent
-    )
-    found = components(links)
-    # What one comparison with the smallest member left apart is compared across components.
-    placed = members.join(found.withColumnRenamed("node", "a"), "a", "left").select(
-        "band", "a", F.coalesce("component", "a").alias("component"), F.col("b").alias("pivot")
-    )
-    apart = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high").select("band")
-    open_members = saved(placed.join(apart, "band", "left_semi"))
-    # The largest component of a group is never compared with itself, so it meets only the others.
-    other = open_members.select(
-        "band", F.col("a").alias("b"), F.col("component").alias("component_b")
-    )
-    across = (
-        open_members.join(other, "band")
-        .where("component != component_b and a > b and b != pivot").select("a", "b").distinct()
+    named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    sets = saved(
+        docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
+        .mapInArrow(_set_reader(shingle_size), "doc_id bigint, shingles binary").dropDuplicates(["doc_id"])
     )
-    more = _links(docs, distinct, across, shingle_size, percent)
+    links = saved(_pivot_links(pairs, sets, percent))
+    more = _remaining_links(pairs, components(links), sets, percent)
     final = components(links.unionByName(more))
 
     named = firsts.join(final.withColumnRenamed("node", "first_id"), "first_id", "left").select(
