@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.collection_index import collection_index
-from tarmac.llm.shared import saved, table
+from tarmac.llm.shared import release_shuffles, saved, table
 from tarmac.llm.text_arrays import BYTE_CODES, RunHashes, text_slices
 
 ANCHOR = 32
@@ -92,13 +92,16 @@ def _finder(length: int) -> Callable:
 def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read stretches sorted by anchor, content and position.
 
-    Gives the repeats (without an anchor), and the first of each content whose
-    anchor has several (with it). At most one row waits for the next batch.
+    Gives the repeats (without anchors), and the first of each content whose
+    anchor has several (with them), a batch's worth in one row: stored as
+    arrays they take a third of the space. At most one stretch waits for the
+    next batch.
     """
 
     def rows(anchor: np.ndarray | None, doc_id: np.ndarray, span: np.ndarray) -> pa.RecordBatch:
-        key = pa.nulls(len(span), pa.int64()) if anchor is None else pa.array(anchor)
-        return pa.RecordBatch.from_arrays([key, pa.array(doc_id), pa.array(span)], names=["anchor", "doc_id", "span"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([v], pa.list_(pa.int64())) for v in (anchor, doc_id, span)], names=["anchor", "doc_id", "span"]
+        )
 
     last = np.zeros((4, 0), np.int64)
     waiting, shared = np.zeros((4, 0), np.int64), False
@@ -251,29 +254,33 @@ def repeated_spans(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -
     compared = saved(
         texts.mapInArrow(_finder(length), "anchor bigint, content bigint, doc_id bigint, span bigint")
         .repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "span")
-        .mapInArrow(_compare_stretches, "anchor bigint, doc_id bigint, span bigint")
+        .mapInArrow(_compare_stretches, "anchor array<bigint>, doc_id array<bigint>, span array<bigint>")
     )
-    repeats = compared.where("anchor is null").select("doc_id", "span")
-    open_ones = compared.where("anchor is not null")
+    repeats = compared.where("anchor is null").select(F.inline(F.arrays_zip("doc_id", "span")))
+    release_shuffles(docs.sparkSession)
+    open_ones = compared.where("anchor is not null").select(F.inline(F.arrays_zip("anchor", "doc_id", "span")))
     wanted = open_ones.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "span")).alias("wanted"))
-    read = saved(
-        texts.join(wanted, "doc_id")
-        .mapInArrow(_reader(length), "anchor bigint, doc_id bigint, span bigint, stretch binary")
+    read = texts.join(wanted, "doc_id").mapInArrow(
+        _reader(length), "anchor bigint, doc_id bigint, span bigint, stretch binary"
     )
     busy = open_ones.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor")
-    buckets = max(1, round(read.count() / INDEX_SIZE))
+    grouped_by_hash = not busy.isEmpty()
+    buckets = max(1, round(open_ones.count() / INDEX_SIZE))
     indexed = (
-        read.join(busy, "anchor", "left_anti")
+        (read.join(busy, "anchor", "left_anti") if grouped_by_hash else read)
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
         .applyInArrow(_indexer(length), "doc_id bigint, span bigint")
     )
-    strings = read.join(busy, "anchor", "left_semi").mapInArrow(
-        _string_hasher(length), "anchor bigint, content bigint, doc_id bigint, span bigint"
-    )
-    place = F.struct("doc_id", "span")
-    firsts = strings.groupBy("anchor", "content").agg(F.min(place).alias("first"))
-    hashed = strings.join(firsts, ["anchor", "content"]).where(place != F.col("first")).select("doc_id", "span")
-    return repeats.unionByName(indexed).unionByName(hashed)
+    spans = repeats.unionByName(indexed)
+    if grouped_by_hash:
+        strings = read.join(busy, "anchor", "left_semi").mapInArrow(
+            _string_hasher(length), "anchor bigint, content bigint, doc_id bigint, span bigint"
+        )
+        place = F.struct("doc_id", "span")
+        firsts = strings.groupBy("anchor", "content").agg(F.min(place).alias("first"))
+        later = strings.join(firsts, ["anchor", "content"]).where(place != F.col("first"))
+        spans = spans.unionByName(later.select("doc_id", "span"))
+    return spans
 
 
 def _remover(length: int) -> Callable:
