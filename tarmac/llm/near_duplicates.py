@@ -234,6 +234,12 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 75) -
     )
 
 
+def one_per_group(docs: DataFrame, shingle_size: int = 5, percent: int = 75) -> DataFrame:
+    """``docs``, with all columns, with only the smallest ``doc_id`` of each near-duplicate group."""
+    dropped = near_duplicates(docs, shingle_size, percent).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(table(spark, tables_dir, "documents"))

@@ -196,26 +196,38 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     return fit(np.concatenate(lines).astype(float), at, np.array([q for _, q in texts]))
 
 
+def _scores(texts: pa.Array, weights: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Score, number of lines and number of bad lines of each text, in three rows."""
+    parts = [np.zeros((3, 0))]
+    for _, _, data, offsets in text_slices(texts):
+        features, length, at = line_features(data, offsets)
+        good, _ = marginals(features, at, weights, moves)
+        start = at[:-1]
+        score = np.add.reduceat(good * length, start) / np.add.reduceat(length, start)
+        parts.append(np.stack([np.clip(score, 0, 1), np.diff(at), np.add.reduceat(good < 0.5, start, dtype=float)]))
+    return np.concatenate(parts, axis=1)
+
+
 def _scorer(weights: np.ndarray, moves: np.ndarray) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.zeros((0, 3))]
-            for _, _, data, offsets in text_slices(batch["text"]):
-                features, length, at = line_features(data, offsets)
-                good, _ = marginals(features, at, weights, moves)
-                total = np.add.reduceat(good * length, at[:-1]) / np.add.reduceat(length, at[:-1])
-                parts.append(np.stack([total, np.diff(at), np.add.reduceat(good < 0.5, at[:-1], dtype=float)], axis=1))
-            score, lines, bad = np.concatenate(parts).T
-            columns = [c for c in batch.schema.names if c != "text"]
+            score, lines, bad = _scores(batch["text"], weights, moves)
             yield pa.RecordBatch.from_arrays(
-                [batch[c] for c in columns]
-                + [pa.array(np.clip(score, 0, 1)), pa.array(lines.astype(np.int64)), pa.array(bad.astype(np.int64))],
-                names=[*columns, "score", "n_lines", "n_bad_lines"],
+                [batch["doc_id"], pa.array(score), pa.array(lines.astype(np.int64)), pa.array(bad.astype(np.int64))],
+                names=["doc_id", "score", "n_lines", "n_bad_lines"],
             )
 
     return score
 
 
+def _sieve(weights: np.ndarray, moves: np.ndarray, good_from: float) -> Callable:
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch["text"], weights, moves)[0] >= good_from))
+
+    return sieve
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, good_from: float = GOOD_FROM) -> DataFrame:
     """Score every whole text between 0 and 1; higher is better.
 
@@ -237,6 +249,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, good_from: float = GOOD_FR
     )
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, good_from: float = GOOD_FROM) -> DataFrame:
+    """``docs``, with all columns, without the documents that score below ``good_from``."""
+    return docs.mapInArrow(_sieve(*train(docs, labels), good_from), docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of the whole ``documents`` table, learned from ``labels``."""
     return score_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
