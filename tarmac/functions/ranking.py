@@ -15,9 +15,11 @@ from tarmac.sources.sinks import checkpoint_root
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add a dense 1..n position by ``order`` with no shuffle into one task.
 
+    ``kind`` is the position's type; more than two billion rows need ``bigint``.
+
     ``order`` must be a total order (break ties with a key) for the positions
     to be repeatable. The range-partitioned copy is checkpointed so that both
     of its uses see the same partition boundaries.
@@ -46,6 +48,6 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     ).select("_part", "_offset")
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast(kind))
         .drop("_part", "_local", "_offset")
     )
