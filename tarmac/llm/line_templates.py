@@ -7,8 +7,8 @@ each further position, and a variable field where there is none. A line belongs
 to the template if it agrees on enough of those words.
 
 What counts is how many unrelated documents a template occurs in. Copies of a
-document share most of their word pairs, so documents whose pairs have the same
-smallest hash count as one. Lines that only occur in copies stay, and so does
+document share most of their lines' beginnings, so documents in which these have
+the same smallest hash count as one. Lines that only occur in copies stay, and so does
 one whole copy once near-duplicates are removed.
 """
 
@@ -33,33 +33,31 @@ AGREEMENT = 0.6
 LINE_BREAK = "\n"
 
 
-def _words(text: Column) -> Column:
-    """The line's words, with ``<*>`` for those that have a digit."""
-    return F.split(F.regexp_replace(F.trim(text), r"\S*\d\S*", "<*>"), r"\s+")
+def _masked(text: Column) -> Column:
+    """``text`` with ``<*>`` for each word that has a digit."""
+    return F.regexp_replace(text, r"(?<! )[^ \d]*+\d[^ ]*", "<*>")
 
 
-def _origin(text: Column) -> Column:
-    """The smallest hash of two neighbouring words; copies of a text mostly share it."""
-    words = F.split(text, r"\s+")
-    pairs = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))).alias("b"))
-    return F.array_min(F.transform(pairs, lambda p: F.xxhash64(p)))
+def _beginning(line: Column) -> Column:
+    return F.xxhash64(F.substring(line, 1, 16))
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """``doc_id, origin, line_no, words, leaf`` of every line that is long enough for the tree."""
-    lines = docs.select(
-        "doc_id", _origin(F.coalesce("text", F.lit(""))).alias("origin"),
-        F.posexplode(F.split("text", LINE_BREAK)).alias("line_no", "line"),
-    )
-    return (
-        lines.select("doc_id", "origin", "line_no", _words(F.col("line")).alias("words"))
-        .where(F.size("words") >= depth)
-        .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
-    )
-
+    """``doc_id, origin, line_no, line, leaf`` of every line that is long enough for the tree.
 
-def _recurring(origins: Column, lines: Column, least: int) -> Column:
-    return (origins >= least) & (origins >= LEAST_SHARE * lines)
+    The origin is the smallest hash of how the document's other lines begin.
+    """
+    # The hashes have a projection of their own, or they would be worked out anew for every line.
+    beginnings = F.transform(F.split("text", LINE_BREAK), _beginning)
+    texts = docs.select("doc_id", "text", F.slice(F.array_sort(F.array_distinct(beginnings)), 1, 2).alias("least"))
+    lines = texts.select("doc_id", "least", F.posexplode(F.split("text", LINE_BREAK)).alias("line_no", "line"))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    leading = _masked(F.substring_index("line", " ", depth))
+    own = F.get("least", F.lit(0)) == _beginning(F.col("line"))
+    return lines.where(spaces >= depth - 1).select(
+        "doc_id", F.coalesce(F.get("least", own.cast("int")), F.lit(0)).alias("origin"), "line_no", "line",
+        F.xxhash64(spaces, leading).alias("leaf"),
+    )
 
 
 def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int = DEPTH) -> DataFrame:
@@ -68,11 +66,14 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int =
     busy = saved(per_origin.groupBy("leaf").agg(F.count(F.lit(1)).alias("origins")).where(F.col("origins") >= least))
     found = saved(
         _lines(docs, depth).join(busy.select("leaf"), "leaf", "left_semi")
-        .select("doc_id", "origin", "line_no", "leaf", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+        .select(
+            "doc_id", "origin", "line_no", "leaf",
+            F.transform(F.split(_masked(F.col("line")), " "), lambda w: F.xxhash64(w)).alias("words"),
+        )
     )
     shapes = saved(
         found.groupBy("leaf", "words", "origin").agg(F.count(F.lit(1)).alias("lines"))
-        .groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("origins"), F.sum("lines").alias("lines"))
+        .groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("origins"))
     )
 
     # The most common word at each position, if half of the leaf's documents have it there.
@@ -93,15 +94,17 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int =
         lambda same: same,
     ))
     placed = shapes.join(templates, "leaf", "left").select(
-        "leaf", "words", "origins", "lines",
+        "leaf", "words",
         # Lines that don't fit the leaf's template are templates of their own.
         F.when(agreeing >= AGREEMENT * F.size(tail), F.lit(0)).otherwise(F.xxhash64("words")).alias("template"),
     )
-    chosen = placed.groupBy("leaf", "template").agg(
-        F.sum("origins").alias("origins"), F.sum("lines").alias("lines")
-    ).where(_recurring(F.col("origins"), F.col("lines"), least))
-    recurring = placed.join(chosen.select("leaf", "template"), ["leaf", "template"], "left_semi")
-    return found.join(recurring.select("leaf", "words"), ["leaf", "words"], "left_semi").select("doc_id", "line_no")
+    told = saved(found.join(placed, ["leaf", "words"]).select("doc_id", "line_no", "origin", "leaf", "template"))
+    recurring = (
+        told.groupBy("leaf", "template", "origin").agg(F.count(F.lit(1)).alias("lines"))
+        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("origins"), F.sum("lines").alias("lines"))
+        .where((F.col("origins") >= least) & (F.col("origins") >= LEAST_SHARE * F.col("lines")))
+    )
+    return told.join(recurring.select("leaf", "template"), ["leaf", "template"], "left_semi").select("doc_id", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int = DEPTH) -> DataFrame:
