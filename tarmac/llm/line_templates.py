@@ -35,7 +35,7 @@ LINE_BREAK = "\n"
 
 def _masked(text: Column) -> Column:
     """``text`` with ``<*>`` for each word that has a digit."""
-    return F.regexp_replace(text, r"(?<! )[^ \d]*+\d[^ ]*", "<*>")
+    return F.regexp_replace(text, r"(?<![^ ])[^ \d]*+\d[^ ]*", "<*>")
 
 
 def _beginning(line: Column) -> Column:
