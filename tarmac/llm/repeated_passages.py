@@ -257,7 +257,6 @@ def repeated_spans(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -
         .mapInArrow(_compare_stretches, "anchor array<bigint>, doc_id array<bigint>, span array<bigint>")
     )
     repeats = compared.where("anchor is null").select(F.inline(F.arrays_zip("doc_id", "span")))
-    release_shuffles(docs.sparkSession)
     open_ones = compared.where("anchor is not null").select(F.inline(F.arrays_zip("anchor", "doc_id", "span")))
     wanted = open_ones.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "span")).alias("wanted"))
     read = texts.join(wanted, "doc_id").mapInArrow(
@@ -266,6 +265,8 @@ def repeated_spans(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -
     busy = open_ones.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor")
     grouped_by_hash = not busy.isEmpty()
     buckets = max(1, round(open_ones.count() / INDEX_SIZE))
+    # Not sooner: for a moment after a job Spark itself still refers to its shuffles.
+    release_shuffles(docs.sparkSession)
     indexed = (
         (read.join(busy, "anchor", "left_anti") if grouped_by_hash else read)
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
