@@ -12,17 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import fill_missing
+from tarmac.functions.columns import fill_missing, string_key
 from tarmac.operators.summaries import carrier_delay_totals
 
 
 def attach_aircraft(segments: DataFrame, types: DataFrame, how: str = "inner") -> DataFrame:
     """Join segments to every lookup row with ``AC_TYPEID = AIRCRAFT_TYPE``.
 
-    A null type matches nothing; repeated lookup ids multiply the matches.
+    Ids match whether they were read as numbers or as text such as ``612.0``. A
+    null type matches nothing; repeated lookup ids multiply the matches.
     """
     lookup = types.select("AC_TYPEID", "SSD_NAME")
-    return segments.join(lookup, segments["AIRCRAFT_TYPE"] == lookup["AC_TYPEID"], how)
+    return segments.join(lookup, string_key(segments["AIRCRAFT_TYPE"]) == string_key(lookup["AC_TYPEID"]), how)
 
 
 def fleet_counts(segments: DataFrame, types: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def unmatched_aircraft_segments(segments: DataFrame, types: DataFrame) -> DataFr
 def fleet_departures_by_type(segments: DataFrame, types: DataFrame) -> DataFrame:
     """Departures, seats and passengers per carrier, year and aircraft type name.
 
-    Exact repeated lookup rows count once; an id listed under several names
-    counts under each.
+    An id listed under several names counts under each, once per name however
+    often the lookup repeats it.
     """
     per_type = (
         segments.where(F.col("CARRIER").isNotNull() & F.col("AIRCRAFT_TYPE").isNotNull())
@@ -95,7 +96,7 @@ def fleet_departures_by_type(segments: DataFrame, types: DataFrame) -> DataFrame
             F.sum("PASSENGERS").alias("p"),
         )
     )
-    lookup = types.distinct().where(F.col("SSD_NAME").isNotNull())
+    lookup = types.where(F.col("SSD_NAME").isNotNull()).select("AC_TYPEID", "SSD_NAME").distinct()
     return (
         attach_aircraft(per_type, lookup)
         .groupBy(

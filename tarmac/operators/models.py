@@ -78,22 +78,23 @@ def linear_coefficients(model: PipelineModel) -> tuple[float, float, float]:
 
 def fit_forest(indexed_source: DataFrame, training: DataFrame, key: str = "airport",
                label: str = "arr_delay", trees: int = 50, depth: int = 7, max_bins: int = 512,
-               seed: int = 42, partitions: int = 8, handle_invalid: str = "error") -> PipelineModel:
+               seed: int = 42, partitions: int | None = None, handle_invalid: str = "error") -> PipelineModel:
     """Random-forest regression on ``[index(key), month]``, the index categorical.
 
     The dictionary is fitted on ``indexed_source`` (before incomplete rows are
     dropped) and the trees on ``training``. ``maxBins`` grows to the number of
     labels, as a categorical feature needs one bin per category. The training
-    rows are hash-partitioned to a fixed count and sorted within partitions
-    first, which makes the forest identical for any input partitioning.
+    rows are dealt out by a hash of all their columns, so a busy airport is
+    spread over all tasks, and sorted within partitions, which makes the forest
+    identical for any input partitioning. ``partitions`` is the session's number
+    of shuffle partitions unless given.
     ``handle_invalid`` decides what scoring does with an unseen key.
     """
     index = fit_category_index(indexed_source, key, handle_invalid)
     bins = max(max_bins, len(index.labels))
     indexed = index.transform(training.where(F.col(key).isNotNull()))
-    laid_out = indexed.repartition(partitions, key, "month").sortWithinPartitions(
-        key, "month", label
-    )
+    count = partitions or int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = indexed.repartition(count, *training.columns).sortWithinPartitions(*training.columns)
     assembler = assemble_features([f"{key}_indexed", "month"])
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,

@@ -42,8 +42,8 @@ def measure_values(df: DataFrame, cols: Sequence[str] = DELAY_MEASURES,
                    ids: Sequence[str] = ("year",)) -> DataFrame:
     """Long form ``ids..., measure, value``: one row per non-null value.
 
-    Each measure drops only its own nulls and NaNs, so a row missing one
-    measure still contributes the others.
+    Each measure drops only its own nulls, so a row missing one measure still
+    contributes the others. NaN is a value.
     """
     long = df.unpivot(list(ids), list(cols), "measure", "value")
-    return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return long.where(F.col("value").isNotNull())

@@ -13,7 +13,7 @@ applying it to everything at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import (
@@ -87,8 +87,12 @@ def current_reports(accepted: DataFrame) -> DataFrame:
 
     Ties on ``loaded_at`` go to the larger ``arr_delay`` (nulls lose), then to
     the larger remaining values, so the result never depends on input order.
+    Names are compared last: leaving them out of ``accepted`` spares their
+    transport and changes no other value.
     """
-    others = [c for c in accepted.columns if c not in DELAY_KEY and c not in ("loaded_at", "arr_delay")]
+    names = ("carrier_name", "airport_name")
+    others = [c for c in accepted.columns if c not in (*DELAY_KEY, "loaded_at", "arr_delay", *names)]
+    others += [c for c in names if c in accepted.columns]
     best = F.max(F.struct("loaded_at", "arr_delay", *others)).alias("_best")
     picked = accepted.groupBy(*DELAY_KEY).agg(best)
     # Unpack the struct with a generator: a projection of many aliases of one
@@ -112,6 +116,22 @@ def merge_reports(current: DataFrame, batch_raw: DataFrame) -> DataFrame:
     return current_reports(current.select(*DELAY_SCHEMA.names).unionByName(accepted))
 
 
+def report_versions(accepted: DataFrame) -> DataFrame:
+    """Every load of each report, numbered, with the time in which it was current.
+
+    Loads tied on ``loaded_at`` are one version, the one :func:`current_reports`
+    prefers. The last version of a report has no ``valid_to``. A report's
+    versions share a task; they are one per load, after repeats are merged.
+    """
+    loads = accepted.groupBy(*DELAY_KEY, F.col("loaded_at").alias("valid_from")).agg(F.max("arr_delay").alias("arr_delay"))
+    order = Window.partitionBy(*DELAY_KEY).orderBy("valid_from")
+    return loads.select(
+        *DELAY_KEY, F.row_number().over(order).alias("version"), "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"), "arr_delay",
+        (F.col("arr_delay") - F.lag("arr_delay").over(order)).alias("change"),
+    )
+
+
 def cause_sum(df: DataFrame) -> Column:
     """Sum of the five cause minutes; null if any of them is null."""
     total = None
@@ -155,8 +175,8 @@ def delay_quality_report(raw: DataFrame, days: int = LATE_LOAD_DAYS) -> DataFram
     """Counts of raw rows per quality finding; all seven findings always listed.
 
     Findings: rows, exact_repeat, rejected, superseded, all_measures_null,
-    cause_mismatch and late_load. All are computed in one scan of ``raw`` plus
-    one ``groupBy`` over distinct rows.
+    cause_mismatch and late_load. The flags are counted in one scan of ``raw``,
+    and repeats and superseded rows in a second one, grouped by distinct row.
     """
     reason = rejection_reason(raw)
     all_null = F.lit(True)
@@ -171,7 +191,7 @@ def delay_quality_report(raw: DataFrame, days: int = LATE_LOAD_DAYS) -> DataFram
     )
     late = (
         F.col("year").isNotNull()
-        & F.col("month").isNotNull()
+        & F.col("month").between(1, 12)
         & (late_micros(raw) > F.lit(days * _DAY_MICROS))
     )
     flags = raw.select(

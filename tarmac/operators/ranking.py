@@ -16,11 +16,6 @@ from tarmac.functions.ranking import global_row_number
 from tarmac.operators.summaries import airport_totals, airport_year_totals
 
 
-def sort_descending(df: DataFrame, value: str, key: str) -> DataFrame:
-    """Full sort on ``value`` descending, ties by ``key`` ascending."""
-    return df.orderBy(F.col(value).desc(), F.col(key).asc())
-
-
 def rank_descending(df: DataFrame, value: str, key: str, name: str = "rank") -> DataFrame:
     """Add a gap-free 1..n ``name`` by ``value`` descending, ties by ``key``."""
     return global_row_number(df, [F.col(value).desc(), F.col(key).asc()], name)
@@ -41,10 +36,9 @@ def top_k(df: DataFrame, value: str, key: str, k: int = 10, name: str = "rank")
 def keep_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in ``keys`` (a semi-join).
 
-    ``keys`` is broadcast only when it is a bounded top-k result; callers pass
-    it as such.
+    Spark broadcasts ``keys`` if it turns out to be small.
     """
-    return df.join(F.broadcast(keys.select(on).distinct()), on, "left_semi")
+    return df.join(keys.select(on), on, "left_semi")
 
 
 def airport_delay_ranking(kept: DataFrame) -> DataFrame:

@@ -46,9 +46,12 @@ def segment_rejection_reason(df: DataFrame) -> Column:
 
 
 def clean_segments(segments: DataFrame) -> DataFrame:
-    """Distinct valid rows with normalised codes and lower-case column names."""
-    norm = normalise_segments(segments)
-    ok = norm.where(segment_rejection_reason(norm).isNull()).distinct()
+    """One row per distinct valid input row, with normalised codes and lower-case column names.
+
+    Rows that differ only in how a code is written are different input rows.
+    """
+    norm = normalise_segments(segments.distinct())
+    ok = norm.where(segment_rejection_reason(norm).isNull())
     return ok.select(*[F.col(c).alias(c.lower()) for c in segments.columns])
 
 

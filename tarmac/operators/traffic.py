@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import ratio, sum_or_zero
+from tarmac.sources.sinks import checkpoint_root
 
 # The ten hub airports that reachability is measured from.
 HUBS = ("JFK", "BOS", "ABE", "HXA", "KRM", "TQV", "LPZ", "WDN", "CYF", "MUB")
@@ -148,6 +149,9 @@ def airport_reach(segments: DataFrame, hubs: Sequence[str] = HUBS, max_hops: int
         .select("YEAR", F.col("ORIGIN").alias("node"), F.col("DEST").alias("next"))
         .distinct()
     )
+    # Every hop and the hubs' years use the edges; stored, the segments are read once.
+    checkpoint_root(spark)
+    edges = edges.checkpoint(eager=True)
     hub_df = spark.createDataFrame([(h,) for h in hubs], "hub string")
     frontier = hub_df.join(
         edges.select("YEAR", F.col("node").alias("hub")).distinct(), "hub"

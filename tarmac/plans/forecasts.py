@@ -19,7 +19,7 @@ from tarmac.functions.columns import (
 )
 from tarmac.operators import models
 from tarmac.operators.prepare import complete_rows
-from tarmac.operators.ranking import keep_keys, rank_descending, top_k
+from tarmac.operators.ranking import keep_keys, rank_descending
 from tarmac.sources.tables import scenario_table
 
 # Carrier and airport pairs the carrier forecast is asked about.
@@ -76,8 +76,12 @@ def carrier_index(kept: DataFrame) -> DataFrame:
 
 
 def airport_training_rows(kept: DataFrame) -> DataFrame:
-    """Kept rows with airport, month and a non-NaN ``arr_delay``."""
-    return complete_rows(kept, ("airport", "month", "arr_delay"))
+    """Kept rows with airport, month and a non-NaN ``arr_delay``.
+
+    Year and carrier come along to tell rows apart.
+    """
+    complete = complete_rows(kept, ("airport", "month", "arr_delay"), keep_only=False)
+    return complete.select("year", "month", "carrier", "airport", "arr_delay")
 
 
 def training_airports(kept: DataFrame) -> DataFrame:
@@ -124,10 +128,8 @@ def airport_forecast_annual(monthly: DataFrame) -> DataFrame:
 
 
 def airport_forecast_top(annual: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` airports with the largest annual forecast."""
-    return top_k(annual.drop("rank"), "prediction", "airport", k).select(
-        "airport", "prediction", "rank"
-    )
+    """The ``k`` airports with the largest annual forecast, by the rank they already have."""
+    return annual.where(F.col("rank") <= k).select("airport", "prediction", "rank")
 
 
 def airport_forecast_top_monthly(monthly: DataFrame, top: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def airport_forecast_evaluation(kept: DataFrame, **params) -> DataFrame:
     ('random_forest', 'train_mean') with ``n, rmse, mae, r2``.
     """
     complete = complete_rows(kept, ("airport", "month", "arr_delay"), keep_only=False)
-    rows = models.train_test_split(complete).select("airport", "month", "arr_delay", "split")
+    rows = models.train_test_split(complete).select("year", "month", "carrier", "airport", "arr_delay", "split")
     train = rows.where(F.col("split") == models.TRAIN)
     test = rows.where(F.col("split") == models.TEST)
     model = models.fit_forest(train, train, handle_invalid="skip", **params)
@@ -159,6 +161,35 @@ def airport_forecast_evaluation(kept: DataFrame, **params) -> DataFrame:
     )
 
 
+def carrier_forecast_backtest(kept: DataFrame) -> DataFrame:
+    """Error of the linear carrier forecast on each year when fitted on the years before.
+
+    One row per year with complete rows: ``train_rows``, ``n`` scored rows,
+    ``unseen`` rows whose carrier has no training row, and ``rmse, mae, r2``
+    over the scored ones (null if there are none; ``r2`` also if their delays
+    are all equal). There is one fit per year.
+    """
+    rows = complete_rows(kept, ("carrier", "month", "arr_delay"), keep_only=False).select(
+        "year", "carrier", "month", "arr_delay"
+    ).persist()
+    out, trained = [], 0
+    try:
+        for year, count in sorted(tuple(r) for r in rows.groupBy("year").count().collect()):
+            n, errors = 0, (None, None, None)
+            if trained:
+                earlier = rows.where(F.col("year") < year)
+                known = rows.where(F.col("year") == year).join(earlier.select("carrier").distinct(), "carrier", "left_semi")
+                scored = models.score(models.fit_linear(earlier.drop("year")), known)
+                n, *errors = models.evaluate_model(scored).first()
+            out.append((year, trained, n, count - n, *errors))
+            trained += count
+    finally:
+        rows.unpersist()
+    return kept.sparkSession.createDataFrame(
+        out, "year int, train_rows long, n long, unseen long, rmse double, mae double, r2 double"
+    )
+
+
 def carrier_model_coefficients(kept: DataFrame) -> DataFrame:
     """The fitted linear carrier model as a table: ``term, value``.
 

@@ -15,13 +15,14 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.operators import distributions, models, prepare, quality, summaries
 from tarmac.operators.fleet import fleet_delays
 from tarmac.operators.ranking import top_airports_by_year
 from tarmac.operators.segments import clean_segments, rejected_segments
 from tarmac.plans import forecasts
-from tarmac.sources.sinks import checkpoint_root, job_folder, write_table
+from tarmac.sources.sinks import job_folder, write_table
 from tarmac.sources.tables import (
     DELAY_SCHEMA,
     SEGMENT_SCHEMA,
@@ -30,14 +31,24 @@ from tarmac.sources.tables import (
     load_segments,
 )
 
+HISTORY_SCHEMA = StructType([DELAY_SCHEMA[c] for c in quality.DELAY_KEY])
+for _name, _type in (
+    ("version", "integer"), ("valid_from", "timestamp"), ("valid_to", "timestamp"), ("arr_delay", "double"), ("change", "double"),
+):
+    HISTORY_SCHEMA.add(_name, _type)
+
 # Loads before this instant form the stored table in the revision-merge job.
 DEFAULT_CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
+def _file(spark: SparkSession, path: str):
+    """Hadoop's path object for ``path`` and the file system it is on."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file(spark, path)
     return fs.exists(hpath.suffix("/_SUCCESS")) or (
         fs.exists(hpath) and len(fs.globStatus(hpath.suffix("/year=*"))) > 0
     )
@@ -72,35 +83,68 @@ def publish_delay_reports(spark: SparkSession, raw: DataFrame, table_path: str,
     return read_delay_table(spark, table_path)
 
 
+def _apply_staged(spark: SparkSession, table_path: str, schema: StructType) -> None:
+    """Replace the table's partitions by the staged ones, then mark them applied."""
+    staged_path = _staging(table_path)
+    (
+        spark.read.schema(schema).parquet(staged_path).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year")
+        .parquet(table_path)
+    )
+    marker, fs = _file(spark, os.path.join(staged_path, "_APPLIED"))
+    fs.create(marker).close()
+
+
+def _staging(table_path: str) -> str:
+    return table_path.rstrip("/") + "-staging"
+
+
+def finish_staged_merge(spark: SparkSession, table_path: str, schema: StructType = DELAY_SCHEMA) -> None:
+    """Apply the last staged merge if it is complete and a stopped run has not applied it.
+
+    Replacing a partition deletes the old one before the new one is in place,
+    so a stop in between leaves a gap. The staged rows fill it.
+    """
+    staged, fs = _file(spark, _staging(table_path))
+    if fs.exists(staged.suffix("/_SUCCESS")) and not fs.exists(staged.suffix("/_APPLIED")):
+        _apply_staged(spark, table_path, schema)
+
+
 def merge_into_delay_table(spark: SparkSession, table_path: str, batch_raw: DataFrame,
                            quarantine_path: str, batch_id: int | str = 0) -> None:
     """Upsert a raw batch into the published current table in place.
 
     Rejected batch rows go to ``quarantine_path/batch=<id>`` (overwritten, so a
     replayed batch does not duplicate them). Only the ``year`` partitions that
-    the batch touches are read, merged and rewritten; the merged rows are
-    checkpointed first so the rewrite never reads the files it replaces.
-    Repeating a batch after a failure gives the same table.
+    the batch touches are merged and rewritten. The merged partitions are first
+    written whole beside the table, in ``<table>-staging``; a merge that was
+    stopped while it replaced them is finished from there by the next one, which
+    then uses the folder again. Repeating a batch after a failure gives the same table.
     """
-    write_table(
-        quality.quarantine_delay_reports(batch_raw),
-        os.path.join(quarantine_path, f"batch={batch_id}"),
-    )
-    accepted = quality.accepted_reports(batch_raw).select(*DELAY_SCHEMA.names)
-    if not _exists(spark, table_path):
-        write_table(quality.current_reports(accepted), table_path, ["year"])
-        return
-    checkpoint_root(spark)
-    stored = read_delay_table(spark, table_path)
-    years = accepted.select("year").distinct()
-    touched = stored.join(years, "year", "left_semi")
-    merged = quality.current_reports(touched.unionByName(accepted)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table_path)
-    )
+    finish_staged_merge(spark, table_path)
+    batch_raw = batch_raw.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(
+            quality.quarantine_delay_reports(batch_raw),
+            os.path.join(quarantine_path, f"batch={batch_id}"),
+        )
+        merged = quality.accepted_reports(batch_raw).select(*DELAY_SCHEMA.names)
+        if _exists(spark, table_path):
+            years = merged.select("year").distinct()
+            touched = read_delay_table(spark, table_path).join(years, "year", "left_semi")
+            merged = touched.unionByName(merged)
+        write_table(quality.current_reports(merged), _staging(table_path), ["year"])
+    finally:
+        batch_raw.unpersist()
+    _apply_staged(spark, table_path, DELAY_SCHEMA)
+
+
+def quarantine_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw delay rows that ingestion rejects, each with its reason, as a table."""
+    path = os.path.join(job_folder(spark, "delay_reports", tables_dir), "quarantine")
+    write_table(quality.quarantine_delay_reports(load_delays(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def ingest_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +171,39 @@ def merge_delay_revisions(spark: SparkSession, tables_dir: str,
     return read_delay_table(spark, table)
 
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """A published history of report versions, columns in declared order."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_SCHEMA.names)
+
+
+def add_to_history(spark: SparkSession, path: str, batch_raw: DataFrame) -> None:
+    """Add the loads of a raw batch to the history at ``path``; no version is lost.
+
+    Only the years that the batch touches are numbered anew and rewritten, by
+    way of a staging folder as in :func:`merge_into_delay_table`, so a batch can
+    be repeated after a failure.
+    """
+    finish_staged_merge(spark, path, HISTORY_SCHEMA)
+    loads = quality.accepted_reports(batch_raw).select(*quality.DELAY_KEY, "loaded_at", "arr_delay")
+    if _exists(spark, path):
+        known = read_history(spark, path).join(loads.select("year").distinct(), "year", "left_semi")
+        loads = loads.unionByName(
+            known.select(*quality.DELAY_KEY, F.col("valid_from").alias("loaded_at"), "arr_delay")
+        )
+    write_table(quality.report_versions(loads), _staging(path), ["year"])
+    _apply_staged(spark, path, HISTORY_SCHEMA)
+
+
+def delay_report_history(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Publish every version of each report: loads before ``cutoff`` first, the later ones added."""
+    raw = load_delays(spark, tables_dir)
+    early = F.coalesce(F.unix_micros("loaded_at") < F.lit(int(cutoff.timestamp() * 1_000_000)), F.lit(False))
+    path = os.path.join(job_folder(spark, "delay_history", tables_dir), "versions")
+    for batch in (raw.where(early), raw.where(~early)):
+        add_to_history(spark, path, batch)
+    return read_history(spark, path)
+
+
 # Segments and lookup ---------------------------------------------------------
 
 
@@ -135,9 +212,9 @@ def ingest_flight_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = load_segments(spark, tables_dir)
     root = job_folder(spark, "flight_segments", tables_dir)
     write_table(rejected_segments(raw), os.path.join(root, "quarantine"))
-    # Rows of one month sit together in each task, so every task writes its
-    # months one after another instead of holding a file open per month.
-    clean = clean_segments(raw).sortWithinPartitions("year", "month")
+    # Large months are split over several tasks and small ones share one, so
+    # there are few files and none of them is huge.
+    clean = clean_segments(raw).hint("rebalance", "year", "month")
     write_table(clean, os.path.join(root, "current"), ["year", "month"])
     names = [c.lower() for c in SEGMENT_SCHEMA.names]
     schema = ", ".join(f"{c.lower()} {f.dataType.simpleString()}" for c, f in zip(SEGMENT_SCHEMA.names, SEGMENT_SCHEMA.fields))
@@ -222,11 +299,21 @@ def carrier_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delay_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the nine dashboard results and report their row counts.
 
-    Each model is fitted once and reused: the forest's monthly forecast feeds
-    the annual table, the top ten and their monthly curves.
+    Each table is read once: the columns of the delay reports that the results
+    and both models need are persisted. Each model is fitted once and reused:
+    the forest's monthly forecast feeds the annual table, the top ten and their
+    monthly curves.
     """
-    delays = load_delays(spark, tables_dir)
-    kept = prepare.exclude_years(delays)
+    kept = prepare.exclude_years(load_delays(spark, tables_dir)).select(
+        "year", "month", "carrier", "airport", *summaries.DELAY_MEASURES
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _publish_dashboard(spark, tables_dir, kept)
+    finally:
+        kept.unpersist()
+
+
+def _publish_dashboard(spark: SparkSession, tables_dir: str, kept: DataFrame) -> DataFrame:
     segments = load_segments(spark, tables_dir)
     types = load_aircraft_types(spark, tables_dir)
     root = job_folder(spark, "dashboard", tables_dir)

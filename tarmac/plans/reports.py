@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import (
+    comparisons,
     distributions,
     fleet,
     metrics,
+    models,
     prepare,
     quality,
     ranking,
@@ -22,8 +24,8 @@ from tarmac.operators import (
     summaries,
     traffic,
 )
+from tarmac.operators.segments import clean_segments
 from tarmac.plans import forecasts
-from tarmac.operators import models
 from tarmac.sources.tables import load_aircraft_types, load_delays, load_segments
 
 
@@ -32,7 +34,9 @@ def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.ingest_delay_rows(load_delays(spark, tables_dir))
+    """Current reports without the carriers' and airports' names, which no report here shows."""
+    accepted = quality.accepted_reports(load_delays(spark, tables_dir))
+    return quality.current_reports(accepted.drop("carrier_name", "airport_name"))
 
 
 # Exploration -----------------------------------------------------------------
@@ -261,11 +265,6 @@ def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Current-table analytics -----------------------------------------------------
 
 
-def quarantine_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw delay rows the ingest rejects, with the first rule each breaks."""
-    return quality.quarantine_delay_reports(load_delays(spark, tables_dir))
-
-
 def on_time_rate_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of arriving flights on time, per carrier and year."""
     return metrics.on_time_rate_by_carrier_year(_current(spark, tables_dir))
@@ -323,7 +322,8 @@ def delay_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_report_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps inside each carrier-airport pair's reporting span."""
-    return metrics.missing_report_months(_current(spark, tables_dir))
+    accepted = quality.accepted_reports(load_delays(spark, tables_dir))
+    return metrics.missing_report_months(accepted.select(*quality.DELAY_KEY).distinct())
 
 
 def delay_cause_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,3 +397,40 @@ def airport_traffic_vs_reports(spark: SparkSession, tables_dir: str) -> DataFram
 def airport_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airports reachable from each hub within three flown segments per year."""
     return traffic.airport_reach(load_segments(spark, tables_dir))
+
+
+# Comparisons -----------------------------------------------------------------
+
+
+def carrier_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the linear carrier forecast on each kept year, fitted on the years before."""
+    return forecasts.carrier_forecast_backtest(_kept(spark, tables_dir))
+
+
+def carrier_delay_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's yearly delay beside what was usual where and when it flew."""
+    return comparisons.carrier_delay_vs_expected(_current(spark, tables_dir))
+
+
+def airport_delay_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which an airport's delay per flight is far above its recent past."""
+    return comparisons.airport_delay_alerts(_current(spark, tables_dir))
+
+
+def passenger_delay_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time that passengers lose to late arrivals at each airport and year."""
+    flown = clean_segments(load_segments(spark, tables_dir))
+    return comparisons.passenger_delay_minutes(_current(spark, tables_dir), flown)
+
+
+def route_carrier_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers of each route and calendar month by their usual delay at the destination."""
+    flown = clean_segments(load_segments(spark, tables_dir))
+    return comparisons.route_carrier_ranking(_current(spark, tables_dir), flown)
+
+
+def aircraft_delay_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay minutes of each carrier's aircraft types, shared out by departures."""
+    flown = clean_segments(load_segments(spark, tables_dir))
+    types = quality.aircraft_types_clean(load_aircraft_types(spark, tables_dir))
+    return comparisons.aircraft_delay_estimate(_current(spark, tables_dir), flown, types)

@@ -61,10 +61,12 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Output folder of ``job`` run on the input at ``source``.
 
     Runs over different inputs get different folders (keyed by a digest of
-    the source path), so they never overwrite or resume each other's tables
+    the full source path, store included), so they never overwrite or resume each other's tables
     and stream checkpoints.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    digest = hashlib.sha1(full.toString().encode("utf-8")).hexdigest()[:12]
     return os.path.join(output_root(spark), job, digest)
 
 
@@ -72,14 +74,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as Parquet at ``path``, replacing what was there.
 
     Writing a full result with overwrite mode makes a rerun or a restart after
-    a failure give the same table.
+    a failure give the same table. Partitions that the result no longer has go
+    too, whatever the session's own overwrite mode.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
-
-def save_features(df: DataFrame, path: str) -> None:
-    """Save a feature table; vector and index columns survive the round trip."""
-    write_table(df, path)

@@ -10,6 +10,7 @@ failing the scan; integer codes written as ``612.0`` are accepted.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,8 +131,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet or CSV (with header) table at ``path`` and conform it."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType,
+               columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a Parquet or CSV (with header) table at ``path`` and conform it.
+
+    The file has to have the named ``columns``, or all of ``schema`` if none are
+    named, as for ingestion.
+    """
+    if columns is not None:
+        schema = T.StructType([schema[c] for c in columns])
     if path.lower().endswith(".csv"):
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
@@ -144,19 +152,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_delays(spark: SparkSession, path: str) -> DataFrame:
-    """Delay reports at ``path`` with :data:`DELAY_SCHEMA`."""
-    return read_table(spark, path, DELAY_SCHEMA)
+def read_delays(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Delay reports at ``path`` with :data:`DELAY_SCHEMA`, or only the named ``columns`` of it."""
+    return read_table(spark, path, DELAY_SCHEMA, columns)
 
 
-def read_segments(spark: SparkSession, path: str) -> DataFrame:
-    """Segment totals at ``path`` with :data:`SEGMENT_SCHEMA`."""
-    return read_table(spark, path, SEGMENT_SCHEMA)
+def read_segments(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Segment totals at ``path`` with :data:`SEGMENT_SCHEMA`, or only the named ``columns`` of it."""
+    return read_table(spark, path, SEGMENT_SCHEMA, columns)
 
 
-def read_aircraft_types(spark: SparkSession, path: str) -> DataFrame:
-    """Aircraft type lookup at ``path`` with :data:`AIRCRAFT_SCHEMA`."""
-    return read_table(spark, path, AIRCRAFT_SCHEMA)
+def read_aircraft_types(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Aircraft type lookup at ``path`` with :data:`AIRCRAFT_SCHEMA`, or only the named ``columns`` of it."""
+    return read_table(spark, path, AIRCRAFT_SCHEMA, columns)
 
 
 def load_delays(spark: SparkSession, tables_dir: str) -> DataFrame:

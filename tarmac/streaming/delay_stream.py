@@ -7,8 +7,8 @@ Two streaming queries read the delay table as a file stream:
   the latest load per cell whatever the arrival order, a report that arrives
   years late is merged like any other; nothing is dropped for lateness.
 * :func:`stream_delay_windowed_counts` counts reports per carrier and UTC load
-  day with a stateful streaming aggregation. No watermark is set, so late rows
-  still update their day; the state holds one row per (day, carrier).
+  day. Every micro-batch appends its own counts, and a day's result is their
+  sum, so late rows still count and no state grows with the days seen.
 
 Both use a checkpoint folder, so a stopped query restarts where it left off,
 and both sinks are idempotent for a replayed micro-batch.
@@ -32,26 +32,27 @@ def delay_files(tables_dir: str) -> str:
     return os.path.join(tables_dir, f"{DELAY_TABLE}*.parquet")
 
 
-def read_delay_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Delay reports in the Parquet files matching ``path`` (a folder or glob) as a stream."""
-    file_schema = spark.read.parquet(path).schema
-    stream = (
-        spark.readStream.schema(file_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
-    return conform(stream, DELAY_SCHEMA)
+def read_delay_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Delay reports in the Parquet files matching ``path`` (a folder or glob) as a stream.
+
+    All files that are there make one micro-batch unless ``files_per_batch``
+    limits it: each batch rewrites stored partitions, so few are better.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return conform(reader.parquet(path), DELAY_SCHEMA)
 
 
 def run_delay_report_stream(spark: SparkSession, source: str, table: str, quarantine: str,
-                            checkpoint: str) -> None:
+                            checkpoint: str, files_per_batch: int | None = None) -> None:
     """Upsert each micro-batch of ``source`` into ``table`` until the input is drained."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into_delay_table(spark, table, batch, quarantine, batch_id)
 
     query = (
-        read_delay_stream(spark, source)
+        read_delay_stream(spark, source, files_per_batch)
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -81,21 +82,19 @@ def windowed_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_windowed_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
-    """Maintain the per-day counts table from ``source`` until the input is drained.
+def run_windowed_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                              files_per_batch: int | None = None) -> None:
+    """Append the per-day counts of each micro-batch of ``source`` until the input is drained.
 
-    The aggregation state lives in the checkpoint; each micro-batch rewrites
-    the small result table from the full state (complete mode), which makes a
-    replayed batch harmless.
+    A batch writes ``table/batch=<id>`` and overwrites it when it is replayed.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, table)
+        write_table(windowed_counts(batch), os.path.join(table, f"batch={batch_id}"))
 
     query = (
-        windowed_counts(read_delay_stream(spark, source))
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        read_delay_stream(spark, source, files_per_batch)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -103,6 +102,13 @@ def run_windowed_count_stream(spark: SparkSession, source: str, table: str, chec
     query.awaitTermination()
 
 
+def read_windowed_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Counts per load day and carrier over all batches written so far."""
+    return spark.read.parquet(table).groupBy("load_day", "carrier").agg(
+        F.sum("reports").alias("reports"), F.sum("delayed").alias("delayed")
+    )
+
+
 def stream_delay_windowed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports per carrier and UTC load day, from the delay table read as a stream."""
     root = job_folder(spark, "delay_windowed_counts", tables_dir)
@@ -110,4 +116,4 @@ def stream_delay_windowed_counts(spark: SparkSession, tables_dir: str) -> DataFr
     run_windowed_count_stream(
         spark, delay_files(tables_dir), table, os.path.join(root, "_checkpoint")
     )
-    return spark.read.parquet(table)
+    return read_windowed_counts(spark, table)

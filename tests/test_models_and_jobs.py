@@ -187,7 +187,7 @@ def test_ingest_jobs(spark, odd):
     assert first == table.count() == quality.ingest_delay_rows(load_delays(spark, odd)).count()
     keys = table.groupBy("year", "month", "carrier", "airport").count().where("count > 1")
     assert keys.count() == 0
-    rejected = reports.quarantine_delay_reports(spark, odd).count()
+    rejected = jobs.quarantine_delay_reports(spark, odd).count()
     accepted = quality.accepted_reports(load_delays(spark, odd)).count()
     assert rejected + accepted == load_delays(spark, odd).count()
     seg = jobs.ingest_flight_segments(spark, odd)
