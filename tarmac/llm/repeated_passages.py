@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.collection_index import collection_index
-from tarmac.llm.shared import release_shuffles, saved, table
-from tarmac.llm.text_arrays import BYTE_CODES, RunHashes, text_slices
+from tarmac.llm.shared import saved, table
+from tarmac.llm.text_arrays import BYTE_CODES, RunHashes, mixed, text_slices
 
 ANCHOR = 32
 
@@ -74,16 +74,37 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return grams[anchor[first]], hashes(first, last + length), text[first], span
 
 
+#: Stands for the content of a stretch that is already known to be a repeat.
+_KNOWN = np.iinfo(np.int64).min
+
+
+def _settle_copies(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, span: np.ndarray) -> None:
+    """Mark all but the first of equal stretches in a batch as known repeats, in place.
+
+    They need no comparison any more, so they are filed under any anchor. What a
+    large group of copies has in common is then shuffled once per batch instead
+    of once per copy.
+    """
+    order = np.lexsort((span, doc_id, content, anchor))
+    one, next_one = order[:-1], order[1:]
+    equal = (anchor[one] == anchor[next_one]) & (content[one] == content[next_one])
+    # A row that occurs twice is one stretch.
+    equal &= (doc_id[one] != doc_id[next_one]) | (span[one] != span[next_one])
+    copies = next_one[equal]
+    anchor[copies] = mixed((doc_id[copies] + span[copies]).view(np.uint64)).view(np.int64)
+    content[copies] = _KNOWN
+
+
 def _finder(length: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for first, _, data, offsets in text_slices(batch["text"]):
                 anchor, content, text, span = stretches(data, offsets, length)
+                found = (anchor.view(np.int64), content.view(np.int64), ids[first + text], span)
+                _settle_copies(*found)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(ids[first + text]),
-                     pa.array(span)],
-                    names=["anchor", "content", "doc_id", "span"],
+                    [pa.array(v) for v in found], names=["anchor", "content", "doc_id", "span"]
                 )
 
     return find
@@ -109,9 +130,14 @@ def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         if not batch.num_rows:
             continue
         table = np.stack([batch[c].to_numpy() for c in ("anchor", "content", "doc_id", "span")])
-        known = np.concatenate([last, table], axis=1)
+        known = table[1] == _KNOWN
+        yield rows(None, table[2, known], table[3, known])
+        table = table[:, ~known]
+        if not table.shape[1]:
+            continue
+        joined = np.concatenate([last, table], axis=1)
         same = np.zeros((4, table.shape[1]), bool)
-        same[:, table.shape[1] - known.shape[1] + 1:] = known[:, 1:] == known[:, :-1]
+        same[:, table.shape[1] - joined.shape[1] + 1:] = joined[:, 1:] == joined[:, :-1]
         last = table[:, -1:]
         repeat = same[0] & same[1]
         # A row that occurs twice is one stretch.
@@ -265,8 +291,6 @@ def repeated_spans(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -
     busy = open_ones.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor")
     grouped_by_hash = not busy.isEmpty()
     buckets = max(1, round(open_ones.count() / INDEX_SIZE))
-    # Not sooner: for a moment after a job Spark itself still refers to its shuffles.
-    release_shuffles(docs.sparkSession)
     indexed = (
         (read.join(busy, "anchor", "left_anti") if grouped_by_hash else read)
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))

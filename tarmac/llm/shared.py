@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.sources.sinks import checkpoint_root
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of steps that are done and saved.
-
-    Its cleaner acts when the driver's garbage is collected. A driver with
-    little to do may not get there before the disks are full.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+#: Makes Spark delete the shuffle files of a query as soon as it ends. By default
+#: they stay until the driver happens to collect its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 
     Later steps read the stored rows, so they agree with each other and
-    survive the loss of any executor.
+    survive the loss of any executor. What the step shuffled is deleted at once.
     """
+    conf = df.sparkSession.conf
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def holdout(doc_id: str = "doc_id") -> Column:

@@ -36,6 +36,13 @@ def test_same_as_looking_at_every_string(spark, crowded):
     assert got == brute_force(texts)
 
 
+def test_a_repeated_row_is_one_document(spark):
+    text = sentence(random.Random(8), 40)
+    docs = documents(spark, [text, text + " more", None])
+    rows = remove_repeats(docs.union(docs).union(docs)).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in rows) == [(0, 0)] * 3 + [(1, len(text))] * 3 + [(2, 0)] * 3
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
