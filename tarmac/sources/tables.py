@@ -92,7 +92,7 @@ SEGMENT_TABLE = "flight_segments"
 AIRCRAFT_TABLE = "aircraft_types"
 
 
-def _from_string(c: Column, dtype: T.DataType) -> Column:
+def from_string(c: Column, dtype: T.DataType) -> Column:
     """Convert a CSV string cell to ``dtype``; bad cells become null."""
     text = F.trim(c)
     text = F.when(text == "", None).otherwise(text)
@@ -123,7 +123,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         if src.dataType == field.dataType:
             cols.append(c.alias(field.name))
         elif isinstance(src.dataType, T.StringType):
-            cols.append(_from_string(c, field.dataType).alias(field.name))
+            cols.append(from_string(c, field.dataType).alias(field.name))
         else:
             cols.append(c.try_cast(field.dataType).alias(field.name))
     if missing:

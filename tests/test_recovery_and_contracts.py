@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import comparisons, distributions, metrics, prepare, quality, segments, traffic
 from tarmac.plans import forecasts, jobs
-from tarmac.sources import sinks, tables
+from tarmac.sources import csv_import, sinks, tables
 from tarmac.streaming import delay_stream
 
 LOADED = dt.datetime(2024, 3, 1)
@@ -86,6 +86,20 @@ def test_csv_with_only_the_needed_columns(spark, tmp_path):
         tables.read_delays(spark, str(path))
 
 
+def test_csv_import_counts_missing_and_unreadable_cells(spark, tmp_path):
+    path = tmp_path / "delays.csv"
+    # Made-up cells of every kind; the columns are in another order and there is one more.
+    path.write_text('arr_delay,x,carrier,month\n5,1,AA,1.0\nNA,1,NA,\n#ERR,1,,2\nNaN,1," a, ""b""",2\n')
+    columns = ("month", "carrier", "arr_delay")
+    got = csv_import.import_csv(spark, str(path), tables.DELAY_SCHEMA, columns, str(tmp_path / "out"))
+    assert got == [("month", 4, 1, 0, 2), ("carrier", 4, 1, 0, 3), ("arr_delay", 4, 2, 1, 1)]
+    loaded = spark.read.parquet(str(tmp_path / "out"))
+    assert dict(loaded.dtypes) == {"month": "int", "carrier": "string", "arr_delay": "double"}
+    assert {r["carrier"] for r in loaded.collect()} == {"AA", "NA", None, ' a, "b"'}
+    with pytest.raises(ValueError, match="year"):
+        csv_import.import_csv(spark, str(path), tables.DELAY_SCHEMA, ("year",), str(tmp_path / "none"))
+
+
 def test_latest_load_wins_then_larger_delay_with_nulls_last(spark):
     rows = [
         report(2024, 1, arr_delay=9.0), report(2024, 1, arr_delay=1.0, loaded_at=dt.datetime(2024, 4, 1)),
