@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,6 +104,23 @@ def fit_forest(indexed_source: DataFrame, training: DataFrame, key: str = "airpo
     return PipelineModel(stages=[index, assembler, forest_model])
 
 
+def fit_carrier_airport(training: DataFrame, label: str = "arr_delay") -> PipelineModel:
+    """Least squares on carrier, airport and calendar month, each with an effect per value.
+
+    The dictionaries are part of the model. A value that was not in ``training``
+    gets no effect of its own.
+    """
+    keys = ["carrier", "airport"]
+    indexed = [f"{k}_indexed" for k in keys]
+    effects = [f"{k}_effect" for k in (*keys, "month")]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=keys, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=[*indexed, "month"], outputCols=effects, handleInvalid="keep"),
+        VectorAssembler(inputCols=effects, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol=label),
+    ]).fit(training)
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``prediction`` with either model."""
     return model.transform(df)

@@ -7,6 +7,7 @@ Scenario rows and the forecast grid are DataFrames; scoring is a
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,6 +191,48 @@ def carrier_forecast_backtest(kept: DataFrame) -> DataFrame:
     )
 
 
+def carrier_airport_rows(kept: DataFrame) -> DataFrame:
+    """Kept rows with carrier, airport, month and a non-NaN ``arr_delay``."""
+    complete = complete_rows(kept, ("carrier", "airport", "month", "arr_delay"), keep_only=False)
+    return complete.select("year", "month", "carrier", "airport", "arr_delay")
+
+
+def fit_carrier_airport(rows: DataFrame):
+    """The carrier and airport model over rows with a real calendar month."""
+    return models.fit_carrier_airport(rows.where(F.col("month").between(1, 12)))
+
+
+def carrier_airport_forecast(model, rows: DataFrame, year: int = GRID_YEAR) -> DataFrame:
+    """Clamped forecast for each carrier and airport in ``rows`` and each month of ``year``."""
+    months = F.array(*[F.lit(m) for m in range(1, 13)])
+    grid = rows.select("carrier", "airport").distinct().select(
+        F.lit(year).alias("year"), "carrier", "airport", F.explode(months).alias("month")
+    )
+    # Sums of floating-point numbers depend on their order in the last digits.
+    return models.score(model, grid).select(
+        "carrier", "airport", "month", F.round(clamp_min("prediction", 0.0), 6).alias("prediction")
+    )
+
+
+def carrier_airport_test(rows: DataFrame) -> DataFrame:
+    """Error on the latest year when trained on the earlier ones, beside a plain mean's.
+
+    One row per ``model`` ('carrier_airport', 'train_mean') with ``n, rmse, mae,
+    r2``, and no rows if there is only one year.
+    """
+    latest = rows.agg(F.max("year")).first()[0]
+    train = rows.where(F.col("year") < F.lit(latest))
+    mean = train.agg(F.avg("arr_delay")).first()[0]
+    tested = rows.where((F.col("year") == F.lit(latest)) & F.col("month").between(1, 12))
+    if mean is None:
+        scored = {"carrier_airport": tested.limit(0).withColumn("prediction", F.lit(0.0))}
+    else:
+        fitted = models.score(fit_carrier_airport(train), tested).withColumn("prediction", clamp_min("prediction", 0.0))
+        scored = {"carrier_airport": fitted, "train_mean": tested.withColumn("prediction", F.lit(mean))}
+    found = [models.evaluate_model(df).select(F.lit(name).alias("model"), "*") for name, df in scored.items()]
+    return reduce(DataFrame.unionByName, found).where("n > 0")
+
+
 def carrier_model_coefficients(kept: DataFrame) -> DataFrame:
     """The fitted linear carrier model as a table: ``term, value``.
 

@@ -13,6 +13,7 @@ import os
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -296,6 +297,27 @@ def carrier_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("carrier", F.col("month").cast("long").alias("month"), "prediction")
 
 
+def carrier_airport_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast each carrier's monthly delay at each airport it reports, with a saved model.
+
+    Writes the model's error on the latest year beside a plain mean's, refits it
+    on all years, saves it with its dictionaries, and scores with the saved copy.
+    """
+    root = job_folder(spark, "carrier_airport_forecast", tables_dir)
+    rows = forecasts.carrier_airport_rows(prepare.exclude_years(load_delays(spark, tables_dir))).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        write_table(forecasts.carrier_airport_test(rows), os.path.join(root, "test_error"))
+        path = os.path.join(root, "model")
+        forecasts.fit_carrier_airport(rows).write().overwrite().save(path)
+        forecast = os.path.join(root, "forecast")
+        write_table(forecasts.carrier_airport_forecast(PipelineModel.load(path), rows), forecast)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(forecast)
+
+
 def delay_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the nine dashboard results and report their row counts.
 

@@ -244,3 +244,20 @@ def test_delay_shared_over_passengers_routes_and_aircraft(spark):
     assert plain(shared, "carrier", "ssd_name", "minutes", "departures") == [
         ("AA", "-", 25.0, 1.0), ("AA", "Jet", 75.0, 3.0), ("DL", "-", 60.0, 0.0),
     ]
+
+
+def test_carrier_airport_forecast_is_complete_and_better_than_the_mean(spark, sf01):
+    rows = forecasts.carrier_airport_rows(prepare.exclude_years(tables.load_delays(spark, sf01)))
+    got = jobs.carrier_airport_forecast_job(spark, sf01)
+    pairs = rows.select("carrier", "airport").distinct().count()
+    assert got.count() == 12 * pairs == got.select("carrier", "airport", "month").distinct().count()
+    assert got.where("prediction IS NULL OR prediction < 0").count() == 0
+    known = rows.where("month BETWEEN 1 AND 12").join(got, ["carrier", "airport", "month"])
+    error, spread = known.agg(
+        F.sqrt(F.avg(F.pow(F.col("arr_delay") - F.col("prediction"), 2))), F.stddev_pop("arr_delay")
+    ).first()
+    assert error < spread
+    other = forecasts.fit_carrier_airport(rows.repartition(7).orderBy(F.rand(1)))
+    assert plain(forecasts.carrier_airport_forecast(other, rows), *got.columns) == plain(got, *got.columns)
+    tested = spark.read.parquet(sinks.job_folder(spark, "carrier_airport_forecast", sf01) + "/test_error").collect()
+    assert {r["model"] for r in tested} == {"carrier_airport", "train_mean"}
