@@ -175,72 +175,34 @@ def delay_quality_report(raw: DataFrame, days: int = LATE_LOAD_DAYS) -> DataFram
     """Counts of raw rows per quality finding; all seven findings always listed.
 
     Findings: rows, exact_repeat, rejected, superseded, all_measures_null,
-    cause_mismatch and late_load. The flags are counted in one scan of ``raw``,
-    and repeats and superseded rows in a second one, grouped by distinct row.
+    cause_mismatch and late_load. Identical rows are merged first, in the one
+    scan of ``raw``, and every count is taken from the merged rows.
     """
-    reason = rejection_reason(raw)
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    accepted = rejection_reason(raw).isNull()
     all_null = F.lit(True)
     for m in REPORT_MEASURES:
         all_null = all_null & F.col(m).isNull()
-    sums = cause_sum(raw)
-    mismatch = (
-        reason.isNull()
-        & F.col("arr_delay").isNotNull()
-        & sums.isNotNull()
-        & (F.abs(F.col("arr_delay") - sums) > 0.5)
+    mismatch = accepted & (F.abs(F.col("arr_delay") - cause_sum(raw)) > 0.5)
+    late = F.col("year").isNotNull() & F.col("month").between(1, 12) & (
+        late_micros(raw) > F.lit(days * _DAY_MICROS)
     )
-    late = (
-        F.col("year").isNotNull()
-        & F.col("month").between(1, 12)
-        & (late_micros(raw) > F.lit(days * _DAY_MICROS))
-    )
-    flags = raw.select(
-        reason.isNotNull().alias("rejected"),
-        all_null.alias("all_null"),
-        mismatch.alias("mismatch"),
-        F.coalesce(late, F.lit(False)).alias("late"),
-        F.when(reason.isNull(), F.struct(
-            F.col("year"), F.col("month"),
-            normalise_code("carrier").alias("c"), normalise_code("airport").alias("a"),
-        )).alias("cell"),
-        *[F.col(c) for c in raw.columns],
+    cell = F.struct("year", "month", normalise_code("carrier").alias("c"), normalise_code("airport").alias("a"))
+    flags = distinct.select(
+        "copies", accepted.alias("accepted"), all_null.alias("all_null"), mismatch.alias("mismatch"),
+        late.alias("late"), F.when(accepted, cell).alias("cell"),
     )
-    # Distinct rows: their count gives exact repeats; accepted ones give superseded.
-    distinct = flags.groupBy(*raw.columns).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("cell").alias("cell")
-    )
-    per_row = flags.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("rejected").alias("rejected"),
-        F.count_if("all_null").alias("all_measures_null"),
-        F.count_if("mismatch").alias("cause_mismatch"),
-        F.count_if("late").alias("late_load"),
-    )
-    per_distinct = distinct.agg(
+    counted = lambda flag: F.sum(F.when(flag, F.col("copies")))
+    findings = flags.agg(
+        F.sum("copies").alias("rows"),
         F.sum(F.col("copies") - 1).alias("exact_repeat"),
-        F.count("cell").alias("accepted_distinct"),
-        F.count_distinct("cell").alias("cells"),
-    )
-    # Both sides are single rows; join them on a constant key.
-    both = per_row.withColumn("_k", F.lit(0)).join(per_distinct.withColumn("_k", F.lit(0)), "_k")
-    return both.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("finding"), F.coalesce(expr, F.lit(0)).cast("long").alias("n"))
-                    for name, expr in (
-                        ("rows", F.col("rows")),
-                        ("exact_repeat", F.col("exact_repeat")),
-                        ("rejected", F.col("rejected")),
-                        ("superseded", F.col("accepted_distinct") - F.col("cells")),
-                        ("all_measures_null", F.col("all_measures_null")),
-                        ("cause_mismatch", F.col("cause_mismatch")),
-                        ("late_load", F.col("late_load")),
-                    )
-                ]
-            )
-        ).alias("f")
-    ).select("f.finding", "f.n")
+        counted(~F.col("accepted")).alias("rejected"),
+        (F.count_if("accepted") - F.count_distinct("cell")).alias("superseded"),
+        counted(F.col("all_null")).alias("all_measures_null"),
+        counted(F.col("mismatch")).alias("cause_mismatch"),
+        counted(F.col("late")).alias("late_load"),
+    ).na.fill(0)
+    return findings.unpivot([], findings.columns, "finding", "n")
 
 
 def carrier_name_canonical(delays: DataFrame, segments: DataFrame) -> DataFrame:

@@ -48,3 +48,13 @@ def test_top_k_is_distributed(spark, sf001):
 def test_per_year_top_routes_limits_before_shuffle(spark, sf001):
     text = plan_text(reports.top_routes_by_passengers(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("name", ["on_time_rate_by_carrier_year", "missing_report_months", "delay_rollup"])
+def test_current_reports_leave_unused_names_in_the_file(spark, sf001, name):
+    text = plan_text(getattr(reports, name)(spark, sf001))
+    assert "ReadSchema" in text and "carrier_name" not in text and "airport_name" not in text
+
+
+def test_quality_report_reads_the_table_once(spark, sf001):
+    assert plan_text(reports.delay_quality_report(spark, sf001)).count("ReadSchema:") == 1
