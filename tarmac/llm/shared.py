@@ -24,7 +24,8 @@ def saved(df: DataFrame) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP, "false")
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return df.checkpoint(eager=True)
+        # The setting holds for data frames that are made after it.
+        return df.select("*").checkpoint(eager=True)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 
