@@ -72,7 +72,7 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int =
         )
     )
     shapes = saved(
-        found.groupBy("leaf", "words", "origin").agg(F.count(F.lit(1)).alias("lines"))
+        found.select("leaf", "words", "origin").distinct()
         .groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("origins"))
     )
 
@@ -93,12 +93,14 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int =
         F.transform(tail, lambda w, i: F.coalesce(F.try_element_at("template", i + depth) == w, F.lit(False))),
         lambda same: same,
     ))
+    shape = F.xxhash64("words").alias("shape")
     placed = shapes.join(templates, "leaf", "left").select(
-        "leaf", "words",
+        "leaf", shape,
         # Lines that don't fit the leaf's template are templates of their own.
         F.when(agreeing >= AGREEMENT * F.size(tail), F.lit(0)).otherwise(F.xxhash64("words")).alias("template"),
     )
-    told = saved(found.join(placed, ["leaf", "words"]).select("doc_id", "line_no", "origin", "leaf", "template"))
+    lines = found.select("doc_id", "line_no", "origin", "leaf", shape)
+    told = saved(lines.join(placed, ["leaf", "shape"]).select("doc_id", "line_no", "origin", "leaf", "template"))
     recurring = (
         told.groupBy("leaf", "template", "origin").agg(F.count(F.lit(1)).alias("lines"))
         .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("origins"), F.sum("lines").alias("lines"))
