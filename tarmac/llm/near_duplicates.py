@@ -166,10 +166,11 @@ def _remaining_links(pairs: DataFrame, found: DataFrame, sets: DataFrame, percen
     Both sides are cut into blocks, and each pair of blocks is a unit of work.
     """
     known = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
-    placed = pairs.join(known("a"), "a", "left").join(known("b"), "b", "left").select(
+    # Saved, the candidates of a large pivot are counted where they are, not gathered in one task.
+    placed = saved(pairs.join(known("a"), "a", "left").join(known("b"), "b", "left").select(
         F.col("b").alias("pivot"), F.col("a").alias("doc_id"), F.coalesce("component_a", "a").alias("component"),
         (F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).alias("late"),
-    )
+    ))
     blocks = placed.groupBy("pivot").agg(
         F.ceil(F.count_if("late") / BLOCK).alias("late_blocks"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("all_blocks")
     ).where("late_blocks > 0")
