@@ -30,6 +30,10 @@ LEAST_SHARE = 0.4
 #: Share of the words behind the leading ones on which a line has to agree.
 AGREEMENT = 0.6
 
+#: Leaves up to which their list is sent to every task, at 16 bytes each. A
+#: longer list is joined by a shuffle of the lines.
+FEW_LEAVES = 200_000
+
 LINE_BREAK = "\n"
 
 
@@ -64,8 +68,11 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int =
     """``doc_id, line_no`` of all lines whose template recurs across documents."""
     per_origin = _lines(docs, depth).groupBy("leaf", "origin").agg(F.count(F.lit(1)).alias("lines"))
     busy = saved(per_origin.groupBy("leaf").agg(F.count(F.lit(1)).alias("origins")).where(F.col("origins") >= least))
+    leaves = busy.select("leaf")
+    if leaves.count() <= FEW_LEAVES:
+        leaves = F.broadcast(leaves)
     found = saved(
-        _lines(docs, depth).join(busy.select("leaf"), "leaf", "left_semi")
+        _lines(docs, depth).join(leaves, "leaf", "left_semi")
         .select(
             "doc_id", "origin", "line_no", "leaf",
             F.transform(F.split(_masked(F.col("line")), " "), lambda w: F.xxhash64(w)).alias("words"),
