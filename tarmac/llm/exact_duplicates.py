@@ -15,7 +15,7 @@ partitions Spark splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.shared import saved, table
@@ -33,11 +33,12 @@ def bucket_directory(keys: DataFrame, capacity: int = 4096, max_depth: int = 12)
         .groupBy(F.shiftrightunsigned("key", 64 - max_depth).alias("cell"))
         .agg(F.count(F.lit(1)).alias("keys"))
     )
-    prefix = F.expr(f"shiftright(cell, {max_depth} - level)")
-    levels = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(max_depth - 1))))
-    sized = levels.withColumn(
-        "held", F.sum("keys").over(Window.partitionBy("level", prefix))
+    levels = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(max_depth - 1)))).withColumn(
+        "prefix", F.expr(f"shiftright(cell, {max_depth} - level)")
     )
+    sizes = levels.groupBy("level", "prefix").agg(F.sum("keys").alias("held"))
+    # Both tables are bounded by max_depth, whatever the size of the corpus.
+    sized = levels.join(F.broadcast(sizes), ["level", "prefix"])
     split = F.max(F.when(F.col("held") > capacity, F.col("level") + 1).otherwise(0))
     return sized.groupBy("cell").agg(split.alias("depth")).withColumn(
         "bucket",
@@ -62,7 +63,7 @@ def build_index(docs: DataFrame, capacity: int = 4096, max_depth: int = 12) -> D
         "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size",
         F.shiftrightunsigned("key", 64 - max_depth).alias("cell"),
     )
-    # The directory is bounded by max_depth, whatever the size of the table.
+    # The directory is bounded by max_depth too.
     owned = entries.join(F.broadcast(directory), "cell").select(
         "bucket", "key", "text_sha256", "keep_id", "group_size"
     )
