@@ -14,9 +14,10 @@ def _rehang(links: DataFrame, only_smaller: bool) -> DataFrame:
         around = links
     else:
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = around.groupBy("a").agg(F.min("b").alias("least")).withColumn(
+    # Saved, or Spark could not split the rows of a node with very many links in the join.
+    least = saved(around.groupBy("a").agg(F.min("b").alias("least")).withColumn(
         "least", F.least("a", "least")
-    )
+    ))
     joined = around.join(least, "a")
     if only_smaller:
         moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b"))

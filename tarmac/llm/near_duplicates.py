@@ -166,14 +166,15 @@ def _remaining_links(pairs: DataFrame, found: DataFrame, sets: DataFrame, percen
     Both sides are cut into blocks, and each pair of blocks is a unit of work.
     """
     known = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
-    # Saved, the candidates of a large pivot are counted where they are, not gathered in one task.
     placed = saved(pairs.join(known("a"), "a", "left").join(known("b"), "b", "left").select(
         F.col("b").alias("pivot"), F.col("a").alias("doc_id"), F.coalesce("component_a", "a").alias("component"),
         (F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).alias("late"),
     ))
-    blocks = placed.groupBy("pivot").agg(
+    # Saved, as Spark splits the rows of a large pivot only if neither side of the join is still
+    # being aggregated by it.
+    blocks = saved(placed.groupBy("pivot").agg(
         F.ceil(F.count_if("late") / BLOCK).alias("late_blocks"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("all_blocks")
-    ).where("late_blocks > 0")
+    ).where("late_blocks > 0"))
     placed = placed.join(blocks, "pivot")
     own = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.col(blocks))
     each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
@@ -214,7 +215,9 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 75) -
         .dropDuplicates(["doc_id"])
     )
     banded = distinct.select(F.explode("bands").alias("band"), F.col("doc_id").alias("a"))
-    pivots = banded.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most")
+    pivots = saved(
+        banded.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most")
+    )
     pairs = saved(banded.join(pivots.select("band", "b"), "band").where("a > b").select("a", "b").distinct())
 
     named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
