@@ -6,10 +6,14 @@ variable field. A leaf's template has the word that most of its lines share at
 each further position, and a variable field where there is none. A line belongs
 to the template if it agrees on enough of those words.
 
-What counts is how many unrelated documents a template occurs in. Copies of a
-document share most of their lines' beginnings, so documents in which these have
-the same smallest hash count as one. Lines that only occur in copies stay, and so does
-one whole copy once near-duplicates are removed.
+What counts is how many unrelated documents a template occurs in. A group of
+copies, edited ones included, counts as one document. Lines that only occur in
+copies stay, and so does one whole copy once near-duplicates are removed.
+
+Copies are found by their word pairs. A document's sketch has the smallest
+hashes of its pairs, and several min-hashes of the sketch lead to candidates,
+whose sketches are then compared. A block of lines that unrelated documents
+share is not enough to make them copies.
 """
 
 from __future__ import annotations
@@ -17,8 +21,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.components import components
 from tarmac.llm.shared import saved, table
 
+#: Hashes in a document's sketch, pairs of min-hashes that lead to candidates, and
+#: the share of word pairs that copies have in common.
+SKETCH = 64
+BANDS = 8
+ALIKE = 0.7
+
 #: Words behind the word count that lead to a leaf.
 DEPTH = 3
 
@@ -42,52 +53,80 @@ def _masked(text: Column) -> Column:
     return F.regexp_replace(text, r"(?<![^ ])[^ \d]*+\d[^ ]*", "<*>")
 
 
-def _beginning(line: Column) -> Column:
-    return F.xxhash64(F.substring(line, 1, 16))
+def _document(text: str = "text") -> Column:
+    """The same number for exact copies of a text."""
+    return F.xxhash64(text)
 
 
-def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """``doc_id, origin, line_no, line, leaf`` of every line that is long enough for the tree.
+def _min_hash(values: str, k: int) -> Column:
+    """The smallest of the values' hashes, by the ``k``-th hash function."""
+    return F.array_min(F.transform(values, lambda value: F.xxhash64(value, F.lit(k))))
 
-    The origin is the smallest hash of how the document's other lines begin.
-    """
-    # The hashes have a projection of their own, or they would be worked out anew for every line.
-    beginnings = F.transform(F.split("text", LINE_BREAK), _beginning)
-    texts = docs.select("doc_id", "text", F.slice(F.array_sort(F.array_distinct(beginnings)), 1, 2).alias("least"))
-    lines = texts.select("doc_id", "least", F.posexplode(F.split("text", LINE_BREAK)).alias("line_no", "line"))
+
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """``node, component`` of every text that has edited copies: its number and its group's."""
+    words = docs.where("text is not null").select(_document().alias("node"), F.split("text", "[ \n]+").alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda one, after: F.xxhash64(one, after))
+    sketches = saved(
+        words.select("node", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
+        .dropDuplicates(["node"])
+    )
+    least = [_min_hash("sketch", k) for k in range(2 * BANDS)]
+    bands = F.array(*[F.xxhash64(F.lit(k), least[2 * k], least[2 * k + 1]) for k in range(BANDS)])
+    banded = saved(sketches.select("node", F.explode(bands).alias("band")))
+    # Saved, so that Spark can split a band with very many documents in the join.
+    pivots = saved(
+        banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
+    )
+    linked = saved(
+        banded.join(pivots.select("band", "b"), "band").where("node > b").select(F.col("node").alias("a"), "b").distinct()
+    )
+    for side in ("a", "b"):
+        linked = linked.join(sketches.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    # The smallest hashes of both texts together are a fair sample of all their word pairs.
+    sample = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
+    shared = F.array_intersect("sample", F.array_intersect("sketch_a", "sketch_b"))
+    return components(
+        linked.withColumn("sample", sample).where(F.size(shared) >= ALIKE * F.size("sample")).select("a", "b")
+    )
+
+
+def _lines(docs: DataFrame, depth: int) -> DataFrame:
+    """``doc_id, node, line_no, line, leaf`` of every line that is long enough for the tree."""
+    lines = docs.select(
+        "doc_id", _document().alias("node"), F.posexplode(F.split("text", LINE_BREAK)).alias("line_no", "line")
+    )
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     leading = _masked(F.substring_index("line", " ", depth))
-    own = F.get("least", F.lit(0)) == _beginning(F.col("line"))
     return lines.where(spaces >= depth - 1).select(
-        "doc_id", F.coalesce(F.get("least", own.cast("int")), F.lit(0)).alias("origin"), "line_no", "line",
-        F.xxhash64(spaces, leading).alias("leaf"),
+        "doc_id", "node", "line_no", "line", F.xxhash64(spaces, leading).alias("leaf")
     )
 
 
 def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int = DEPTH) -> DataFrame:
     """``doc_id, line_no`` of all lines whose template recurs across documents."""
-    per_origin = _lines(docs, depth).groupBy("leaf", "origin").agg(F.count(F.lit(1)).alias("lines"))
-    busy = saved(per_origin.groupBy("leaf").agg(F.count(F.lit(1)).alias("origins")).where(F.col("origins") >= least))
+    per_node = _lines(docs, depth).select("leaf", "node").distinct()
+    busy = saved(per_node.groupBy("leaf").agg(F.count(F.lit(1)).alias("nodes")).where(F.col("nodes") >= least))
     leaves = busy.select("leaf")
     if leaves.count() <= FEW_LEAVES:
         leaves = F.broadcast(leaves)
     found = saved(
         _lines(docs, depth).join(leaves, "leaf", "left_semi")
         .select(
-            "doc_id", "origin", "line_no", "leaf",
+            "doc_id", "node", "line_no", "leaf",
             F.transform(F.split(_masked(F.col("line")), " "), lambda w: F.xxhash64(w)).alias("words"),
         )
     )
     shapes = saved(
-        found.select("leaf", "words", "origin").distinct()
-        .groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("origins"))
+        found.select("leaf", "words", "node").distinct()
+        .groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("nodes"))
     )
 
     # The most common word at each position, if half of the leaf's documents have it there.
     votes = (
-        shapes.select("leaf", "origins", F.posexplode("words").alias("position", "word"))
+        shapes.select("leaf", "nodes", F.posexplode("words").alias("position", "word"))
         .where(F.col("position") >= depth)
-        .groupBy("leaf", "position", "word").agg(F.sum("origins").alias("votes"))
+        .groupBy("leaf", "position", "word").agg(F.sum("nodes").alias("votes"))
     )
     constants = votes.groupBy("leaf", "position").agg(
         F.max(F.struct("votes", "word")).alias("top"), F.sum("votes").alias("all")
@@ -106,10 +145,12 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int =
         # Lines that don't fit the leaf's template are templates of their own.
         F.when(agreeing >= AGREEMENT * F.size(tail), F.lit(0)).otherwise(F.xxhash64("words")).alias("template"),
     )
-    lines = found.select("doc_id", "line_no", "origin", "leaf", shape)
-    told = saved(lines.join(placed, ["leaf", "shape"]).select("doc_id", "line_no", "origin", "leaf", "template"))
+    lines = found.select("doc_id", "line_no", "node", "leaf", shape)
+    told = saved(lines.join(placed, ["leaf", "shape"]).select("doc_id", "line_no", "node", "leaf", "template"))
     recurring = (
-        told.groupBy("leaf", "template", "origin").agg(F.count(F.lit(1)).alias("lines"))
+        told.groupBy("leaf", "template", "node").agg(F.count(F.lit(1)).alias("lines"))
+        .join(copy_groups(docs), "node", "left")
+        .groupBy("leaf", "template", F.coalesce("component", "node").alias("origin")).agg(F.sum("lines").alias("lines"))
         .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("origins"), F.sum("lines").alias("lines"))
         .where((F.col("origins") >= least) & (F.col("origins") >= LEAST_SHARE * F.col("lines")))
     )

@@ -34,3 +34,24 @@ def test_lines_that_share_only_their_first_words_stay(spark):
     texts = ["of the and " + sentence(rng, 4) + "\n" + sentence(rng, 6) for _ in range(60)]
     assert drop_recurring_lines(documents(spark, texts)).where("n_dropped > 0").count() == 0
     assert drop_recurring_lines(documents(spark, [])).count() == 0
+
+
+def test_a_long_block_goes_from_unrelated_documents(spark):
+    rng = random.Random(6)
+    block = [sentence(rng, 9) for _ in range(10)]
+    own = [[sentence(rng, 9) for _ in range(4 + 6 * (k % 2))] for k in range(200)]
+    docs = documents(spark, ["\n".join(block + lines) for lines in own])
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert got == {k: "\n".join(lines) for k, lines in enumerate(own)}
+
+
+def test_edited_copies_count_as_one_document(spark):
+    rng = random.Random(7)
+    words = sentence(rng, 200).split(" ")
+    texts = []
+    for _ in range(300):
+        edited = list(words)
+        for at in rng.sample(range(200), 5):
+            edited[at] = sentence(rng, 1)
+        texts.append("\n".join(" ".join(edited[k:k + 20]) for k in range(0, 200, 20)))
+    assert drop_recurring_lines(documents(spark, texts)).where("n_dropped > 0").count() == 0
