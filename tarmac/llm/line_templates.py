@@ -33,10 +33,8 @@ ALIKE = 0.7
 #: Words behind the word count that lead to a leaf.
 DEPTH = 3
 
-#: Unrelated documents from which a template is recurring, and the share of its
-#: lines that has to come from different ones.
+#: Unrelated documents from which a template is recurring.
 LEAST_DOCUMENTS = 20
-LEAST_SHARE = 0.4
 
 #: Share of the words behind the leading ones on which a line has to agree.
 AGREEMENT = 0.6
@@ -148,11 +146,9 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int =
     lines = found.select("doc_id", "line_no", "node", "leaf", shape)
     told = saved(lines.join(placed, ["leaf", "shape"]).select("doc_id", "line_no", "node", "leaf", "template"))
     recurring = (
-        told.groupBy("leaf", "template", "node").agg(F.count(F.lit(1)).alias("lines"))
-        .join(copy_groups(docs), "node", "left")
-        .groupBy("leaf", "template", F.coalesce("component", "node").alias("origin")).agg(F.sum("lines").alias("lines"))
-        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("origins"), F.sum("lines").alias("lines"))
-        .where((F.col("origins") >= least) & (F.col("origins") >= LEAST_SHARE * F.col("lines")))
+        told.select("leaf", "template", "node").distinct().join(copy_groups(docs), "node", "left")
+        .select("leaf", "template", F.coalesce("component", "node").alias("origin")).distinct()
+        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("origins")).where(F.col("origins") >= least)
     )
     return told.join(recurring.select("leaf", "template"), ["leaf", "template"], "left_semi").select("doc_id", "line_no")
 

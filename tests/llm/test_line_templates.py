@@ -36,6 +36,17 @@ def test_lines_that_share_only_their_first_words_stay(spark):
     assert drop_recurring_lines(documents(spark, [])).count() == 0
 
 
+def test_a_line_goes_however_often_copies_or_a_document_repeat_it(spark):
+    rng = random.Random(5)
+    common = "Subscribe to our weekly letter"
+    texts = ["\n".join([common, sentence(rng, 9), common, sentence(rng, 9), common]) for _ in range(40)]
+    copied = [sentence(rng, 9) for _ in range(4)]
+    texts += ["\n".join([common, *copied])] * 200
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(documents(spark, texts)).collect()}
+    assert not any(common in text for text in got.values())
+    assert all(got[i] == "\n".join(copied) for i in range(40, 240))
+
+
 def test_a_long_block_goes_from_unrelated_documents(spark):
     rng = random.Random(6)
     block = [sentence(rng, 9) for _ in range(10)]
