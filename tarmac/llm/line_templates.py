@@ -4,7 +4,9 @@ Lines go down a tree of fixed depth, as log parsers do: first by their number
 of words, then by their leading words, where a word with a digit counts as a
 variable field. A leaf's template has the word that most of its lines share at
 each further position, and a variable field where there is none. A line belongs
-to the template if it agrees on enough of those words.
+to the template if it agrees on enough of those words. The leaf's other lines
+vote again, or are parted by a word first if they have too few in common, until
+no group is left that is large enough to recur.
 
 What counts is how many unrelated documents a template occurs in. A group of
 copies, edited ones included, counts as one document. Lines that only occur in
@@ -18,6 +20,8 @@ share is not enough to make them copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +105,58 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
+def _placed(shapes: DataFrame, least: int, depth: int) -> DataFrame:
+    """``leaf, shape, template`` of the shapes whose template may be recurring.
+
+    ``shapes`` has ``leaf``, ``words`` and ``nodes``, the number of texts with it.
+    """
+    left = shapes.select("leaf", F.xxhash64("words").alias("shape"), "words", "nodes", F.col("leaf").alias("cell"))
+    tail = F.slice("words", F.lit(depth + 1), F.greatest(F.size("words") - depth, F.lit(0)))
+    agreeing = F.size(F.filter(
+        F.transform(tail, lambda w, i: F.coalesce(F.try_element_at("template", i + depth) == w, F.lit(False))),
+        lambda same: same,
+    ))
+    found, again = [], True
+    while True:
+        votes = (
+            left.select("cell", "nodes", F.posexplode("words").alias("position", "word"))
+            .where(F.col("position") >= depth)
+            .groupBy("cell", "position", "word").agg(F.sum("nodes").alias("votes"))
+        )
+        fields = votes.groupBy("cell", "position").agg(
+            F.max(F.struct("votes", "word")).alias("top"), F.sum("votes").alias("all"),
+            F.sum(F.col("votes").cast("double") * F.col("votes")).alias("evenness"),
+        )
+        half = F.col("top.votes") * 2 >= F.col("all")
+        cells = saved(fields.groupBy("cell").agg(
+            # The most common word at each position, if half of the lines have it there.
+            F.map_from_entries(F.collect_list(F.when(half, F.struct("position", "top.word")))).alias("template"),
+            # The position that parts the lines into the fewest groups.
+            F.max(F.when(F.col("top.votes") < F.col("all"), F.struct(~half, "evenness", "position")))
+            .getField("position").alias("parting"),
+        ))
+        # Lines that a template left over vote once more together before they are parted.
+        stays = F.lit(again) & (F.size("template") >= AGREEMENT * F.size(tail))
+        judged = saved(left.join(cells, "cell", "left").select(
+            "leaf", "shape", "nodes", "cell", (agreeing >= AGREEMENT * F.size(tail)).alias("fits"),
+            F.when(stays, F.col("cell")).otherwise(
+                F.xxhash64("cell", "parting", F.get("words", F.col("parting")))
+            ).alias("next"),
+        ))
+        found.append(judged.where("fits").select(
+            "leaf", "shape", F.xxhash64("cell", F.lit(len(found))).alias("template")
+        ))
+        others = judged.where("not fits")
+        large = saved(others.groupBy("next").agg(F.sum("nodes").alias("size")).where(F.col("size") >= least))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        others = others.join(large, "next", "left_semi").select("leaf", "shape", "next")
+        left = saved(
+            left.drop("cell").join(others, ["leaf", "shape"]).withColumnRenamed("next", "cell")
+        )
+        again = not again
+
+
 def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int = DEPTH) -> DataFrame:
     """``doc_id, line_no`` of all lines whose template recurs across documents."""
     per_node = _lines(docs, depth).select("leaf", "node").distinct()
@@ -119,31 +175,8 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int =
         found.select("leaf", "words", "node").distinct()
         .groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("nodes"))
     )
-
-    # The most common word at each position, if half of the leaf's documents have it there.
-    votes = (
-        shapes.select("leaf", "nodes", F.posexplode("words").alias("position", "word"))
-        .where(F.col("position") >= depth)
-        .groupBy("leaf", "position", "word").agg(F.sum("nodes").alias("votes"))
-    )
-    constants = votes.groupBy("leaf", "position").agg(
-        F.max(F.struct("votes", "word")).alias("top"), F.sum("votes").alias("all")
-    ).where(F.col("top.votes") * 2 >= F.col("all"))
-    templates = constants.groupBy("leaf").agg(
-        F.map_from_entries(F.collect_list(F.struct("position", "top.word"))).alias("template")
-    )
-    tail = F.slice("words", F.lit(depth + 1), F.greatest(F.size("words") - depth, F.lit(0)))
-    agreeing = F.size(F.filter(
-        F.transform(tail, lambda w, i: F.coalesce(F.try_element_at("template", i + depth) == w, F.lit(False))),
-        lambda same: same,
-    ))
-    shape = F.xxhash64("words").alias("shape")
-    placed = shapes.join(templates, "leaf", "left").select(
-        "leaf", shape,
-        # Lines that don't fit the leaf's template are templates of their own.
-        F.when(agreeing >= AGREEMENT * F.size(tail), F.lit(0)).otherwise(F.xxhash64("words")).alias("template"),
-    )
-    lines = found.select("doc_id", "line_no", "node", "leaf", shape)
+    placed = _placed(shapes, least, depth)
+    lines = found.select("doc_id", "line_no", "node", "leaf", F.xxhash64("words").alias("shape"))
     told = saved(lines.join(placed, ["leaf", "shape"]).select("doc_id", "line_no", "node", "leaf", "template"))
     recurring = (
         told.select("leaf", "template", "node").distinct().join(copy_groups(docs), "node", "left")

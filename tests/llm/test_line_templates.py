@@ -66,3 +66,20 @@ def test_edited_copies_count_as_one_document(spark):
             edited[at] = sentence(rng, 1)
         texts.append("\n".join(" ".join(edited[k:k + 20]) for k in range(0, 200, 20)))
     assert drop_recurring_lines(documents(spark, texts)).where("n_dropped > 0").count() == 0
+
+
+def test_templates_that_begin_alike_all_go(spark):
+    rng = random.Random(8)
+    name = lambda: sentence(rng, 1, "mnopqrst")
+    day = lambda: rng.choice(["Monday", "Tuesday", "Friday", "Sunday"])
+    made = [
+        lambda: f"This page was written by {name()} for all our readers on {day()}",
+        lambda: f"This page was last changed after a review that {name()} led {day()}",
+        lambda: f"This page was moved here from the old archive of {name()} last {day()}",
+        lambda: f"This page was printed at the office in {name()} and sent {day()}",
+    ]
+    own = [sentence(rng, 9) for _ in range(190)]
+    kinds = [0] * 40 + [1] * 40 + [2] * 40 + [3] * 40 + [0] * 30
+    docs = documents(spark, [f"{made[kind]()}\n{line}" for kind, line in zip(kinds, own, strict=True)])
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert got == dict(enumerate(own))
