@@ -94,14 +94,17 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """``doc_id, node, line_no, line, leaf`` of every line that is long enough for the tree."""
+    """``doc_id, node, line_no, line, leaf`` of every line that has a word."""
     lines = docs.select(
         "doc_id", _document().alias("node"), F.posexplode(F.split("text", LINE_BREAK)).alias("line_no", "line")
     )
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     leading = _masked(F.substring_index("line", " ", depth))
-    return lines.where(spaces >= depth - 1).select(
-        "doc_id", "node", "line_no", "line", F.xxhash64(spaces, leading).alias("leaf")
+    # Short lines of nothing but numbers have no fixed word, so only equal ones belong together.
+    only_numbers = (spaces < depth - 1) & ~F.col("line").rlike(r"(?<![^ ])[^ \d]++(?![^ ])")
+    return lines.where(F.col("line").rlike(r"\S")).select(
+        "doc_id", "node", "line_no", "line",
+        F.xxhash64(spaces, F.when(only_numbers, F.col("line")).otherwise(leading)).alias("leaf"),
     )
 
 
@@ -191,8 +194,7 @@ def drop_recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: i
 
     All columns stay; ``n_lines`` and ``n_dropped`` are added, in place of
     columns of these names. ``least`` is the number of unrelated documents from
-    which a template is recurring. Lines of fewer than ``depth`` words are never
-    dropped. A null text stays null and has no lines; an empty one is one empty
+    which a template is recurring. Blank lines are never dropped. A null text stays null and has no lines; an empty one is one empty
     line. Rows that repeat a ``doc_id`` lose the line numbers found in any of
     them, and a row without one loses nothing.
     """

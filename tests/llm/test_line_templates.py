@@ -83,3 +83,11 @@ def test_templates_that_begin_alike_all_go(spark):
     docs = documents(spark, [f"{made[kind]()}\n{line}" for kind, line in zip(kinds, own, strict=True)])
     got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
     assert got == dict(enumerate(own))
+
+
+def test_short_lines_go_and_blank_lines_and_numbers_stay(spark):
+    rng = random.Random(9)
+    own = [f"{sentence(rng, 9)}\n\n{k + 1000}" for k in range(40)]
+    docs = documents(spark, [f"Read more\n{lines}\nTop\nPage {k}" for k, lines in enumerate(own)])
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert got == dict(enumerate(own))
