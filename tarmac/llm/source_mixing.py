@@ -6,92 +6,102 @@ share w a release time, floor((j - 1) / w), and a deadline, ceil(j / w); the
 released block with the earliest deadline comes next. So at any point each
 source is less than one block away from its share.
 
-Shares are whole numbers, which makes the schedule periodic: one period is
-worked out and every task looks its blocks up in it. When a source runs out,
-the others go on in their proportions until all documents are placed once.
+The schedule has one entry per block and follows the exact weights from the
+first block to the last. When a source runs out, the others go on in their
+proportions until all documents are placed once.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.ranking import global_row_number
 from tarmac.llm.shared import saved, table
 
-#: Documents in a block, and slots in the period that shares are rounded to.
+#: Documents in a block.
 BLOCK_DOCUMENTS = 32
-PERIOD = 1000
 
-#: Sources with a share of their own; all smaller ones are mixed in as one.
-LARGEST_SOURCES = 200
+#: Whole number that stands for all sources' weight together. It is so large that
+#: rounding moves no block.
+WHOLE = 2**60
+
+#: Sources up to which their list is sent to every task.
+FEW_SOURCES = 100_000
 OTHERS = "others"
 
 
-def whole_shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Shares of about ``period`` slots in proportion to ``weights``, each 1 at least."""
+def whole_shares(weights: Mapping[str, float]) -> dict[str, int]:
+    """Whole numbers in proportion to ``weights``, each 1 at least."""
     total = sum(weights.values())
-    return {k: max(1, round(period * w / total)) for k, w in weights.items()}
+    return {k: max(1, round(WHOLE * (w / total))) for k, w in weights.items()}
 
 
-def fair_slots(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots that each source's blocks take in one period of all shares' sum."""
+def fair_order(shares: Mapping[str, int], blocks: Mapping[str, int]) -> Iterator[str]:
+    """The source of each slot's block, until all blocks are placed."""
     period = sum(shares.values())
-    slots: dict[str, list[int]] = {k: [] for k in shares}
-    later = [(0, k) for k in sorted(shares)]
+    taken = dict.fromkeys(blocks, 0)
+    later = [(0, k) for k in sorted(blocks) if blocks[k]]
     ready: list[tuple[int, str]] = []
-    for slot in range(period):
-        while later and later[0][0] <= slot:
+    now = 0
+    while later or ready:
+        if not ready:
+            # Sources that ran out leave time over, which the others share.
+            now = max(now, later[0][0])
+        while later and later[0][0] <= now:
             _, k = heapq.heappop(later)
-            heapq.heappush(ready, (-(-(len(slots[k]) + 1) * period // shares[k]), k))
+            heapq.heappush(ready, (-(-(taken[k] + 1) * period // shares[k]), k))
         _, k = heapq.heappop(ready)
+        yield k
+        now += 1
+        taken[k] += 1
+        if taken[k] < blocks[k]:
+            heapq.heappush(later, (taken[k] * period // shares[k], k))
+
+
+def fair_slots(shares: Mapping[str, int]) -> dict[str, list[int]]:
+    """The slots that each source's blocks take in one period of all shares' sum."""
+    slots: dict[str, list[int]] = {k: [] for k in shares}
+    for slot, k in enumerate(fair_order(shares, shares)):
         slots[k].append(slot)
-        if len(slots[k]) < shares[k]:
-            heapq.heappush(later, (len(slots[k]) * period // shares[k], k))
     return slots
 
 
-def schedule(shares: Mapping[str, int], blocks: Mapping[str, int]) -> list[tuple]:
-    """When the blocks of each source come, in phases that end as a source runs out.
-
-    Gives rows of component, phase, first block, last block + 1, first slot,
-    period and the slots within it. The number of rows depends on the number of
-    sources alone.
-    """
-    used = dict.fromkeys(shares, 0)
-    rows, start, phase = [], 0, 0
-    while left := {k: n for k, n in shares.items() if blocks.get(k, 0) > used[k]}:
-        slots, period = fair_slots(left), sum(left.values())
-
-        def ends(k: str) -> int:
-            rounds, last = divmod(blocks[k] - used[k] - 1, left[k])
-            return rounds * period + slots[k][last] + 1
-
-        length = min(ends(k) for k in left)
-        rounds, rest = divmod(length, period)
-        for k in left:
-            taken = rounds * left[k] + sum(s < rest for s in slots[k])
-            if taken:
-                rows.append((k, phase, used[k], used[k] + taken, start, period, slots[k]))
-                used[k] += taken
-        start, phase = start + length, phase + 1
-    return rows
+def schedule(shares: Mapping[str, int], blocks: Mapping[str, int]) -> pa.Table:
+    """``component, block, slot, phase`` of every block; a phase ends as a source runs out."""
+    names = list(blocks)
+    number = {k: i for i, k in enumerate(names)}
+    used, phase = dict.fromkeys(blocks, 0), 0
+    component, block, phases = array("i"), array("q"), array("i")
+    for k in fair_order(shares, blocks):
+        component.append(number[k])
+        block.append(used[k])
+        phases.append(phase)
+        used[k] += 1
+        phase += used[k] == blocks[k]
+    return pa.table({
+        "component": pa.array(names, pa.string()).take(pa.array(np.frombuffer(component, np.int32))),
+        "block": np.frombuffer(block, np.int64), "slot": np.arange(len(block)),
+        "phase": np.frombuffer(phases, np.int32),
+    })
 
 
 def mix_sources(
     docs: DataFrame, weights: Mapping[str, float] | None = None, flattening: float = 0.5,
-    block_documents: int = BLOCK_DOCUMENTS, period: int = PERIOD,
+    block_documents: int = BLOCK_DOCUMENTS,
 ) -> DataFrame:
     """Give every document its place in a mix of all sources.
 
     ``weights`` has the target of each source; sources without one are mixed in
     as one, ``others``, with weight ``others`` or the smallest given. By default
-    a source's weight is its number of documents to the power ``flattening``,
-    and all but the ``LARGEST_SOURCES`` are ``others``. A null source is among
-    them too.
+    every source's weight is its number of documents to the power
+    ``flattening``. Documents with a null source are ``others`` too.
 
     Returns one row per input row: ``doc_id``, ``source``, ``component`` (whose
     share it uses), ``block``, ``slot``, ``phase`` (0 as long as all sources
@@ -100,45 +110,35 @@ def mix_sources(
     dropped or repeated, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    if weights is None:
-        sizes = docs.where("source is not null").groupBy("source").count().orderBy(F.desc("count"), "source")
-        weights = {r["source"]: r["count"] ** flattening for r in sizes.limit(LARGEST_SOURCES).collect()}
-    # Bounded by the number of weights, so it may be broadcast.
-    named = spark.createDataFrame([(k, k) for k in weights if k != OTHERS], "source string, component string")
-    keyed = docs.select("doc_id", "source").join(F.broadcast(named), "source", "left").select(
-        "doc_id", "source", F.coalesce("component", F.lit(OTHERS)).alias("component"),
-        F.xxhash64("doc_id").alias("_order"),
-    )
+    component = F.coalesce("source", F.lit(OTHERS))
+    if weights is not None:
+        # Bounded by the number of weights, so it may be broadcast.
+        named = spark.createDataFrame([(k, k) for k in weights if k != OTHERS], "source string, component string")
+        docs = docs.select("doc_id", "source").join(F.broadcast(named), "source", "left")
+        component = F.coalesce("component", F.lit(OTHERS))
+    keyed = docs.select("doc_id", "source", component.alias("component"), F.xxhash64("doc_id").alias("_order"))
     order = [F.col(c) for c in ("component", "_order", "doc_id")]
     ranked = saved(global_row_number(keyed, order, "_place", kind="bigint"))
-    counts = {r["component"]: (r["first"], r["count"]) for r in ranked.groupBy("component").agg(
-        F.min("_place").alias("first"), F.count(F.lit(1)).alias("count")).collect()}
-
-    targets = {k: weights.get(k, min(weights.values(), default=1)) for k in counts}
-    blocks = {k: -(-n // block_documents) for k, (_, n) in counts.items()}
-    rows = [(*r, counts[r[0]][0]) for r in schedule(whole_shares(targets, period), blocks)] if counts else []
-    plan = spark.createDataFrame(
-        rows, "component string, phase int, first_block bigint, end_block bigint, first_slot bigint, period bigint, "
-        "slots array<bigint>, first_place bigint",
-    )
-    placed = ranked.join(
-        F.broadcast(plan.select("component", "first_place").distinct()), "component"
-    ).withColumn("_index", F.col("_place") - F.col("first_place")).withColumn(
-        "block", F.floor(F.col("_index") / block_documents)
-    ).drop("first_place")
-    inside = F.col("block") - F.col("first_block")
-    share = F.size("slots")
-    slot = (
-        F.col("first_slot") + F.floor(inside / share) * F.col("period")
-        + F.get("slots", (inside % share).cast("int"))
+    sizes = saved(ranked.groupBy("component").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("count")))
+    counts = {r["component"]: r["count"] for r in sizes.select("component", "count").collect()}
+    if not counts:
+        plan = spark.createDataFrame([], "component string, block bigint, slot bigint, phase int")
+    else:
+        if weights is None:
+            named = {k: n**flattening for k, n in counts.items() if k != OTHERS}
+            weights = named | ({} if OTHERS not in counts else {OTHERS: min(named.values(), default=1)})
+        targets = {k: weights.get(k, min(weights.values(), default=1)) for k in counts}
+        blocks = {k: -(-n // block_documents) for k, n in counts.items()}
+        plan = spark.createDataFrame(schedule(whole_shares(targets), blocks))
+    firsts = sizes.select("component", "_first")
+    index = F.col("_place") - F.col("_first")
+    placed = ranked.join(F.broadcast(firsts) if len(counts) <= FEW_SOURCES else firsts, "component").select(
+        "doc_id", "source", "component", F.floor(index / block_documents).alias("block"),
+        (index % block_documents).alias("_inside"),
     )
-    return placed.join(
-        F.broadcast(plan.drop("first_place")).alias("p"),
-        (placed["component"] == F.col("p.component")) & (F.col("block") >= F.col("first_block"))
-        & (F.col("block") < F.col("end_block")),
-    ).select(
-        "doc_id", "source", placed["component"], "block", slot.alias("slot"), "phase",
-        (slot * block_documents + F.col("_index") % block_documents).alias("position"),
+    return placed.join(plan, ["component", "block"]).select(
+        "doc_id", "source", "component", "block", "slot", "phase",
+        (F.col("slot") * block_documents + F.col("_inside")).alias("position"),
     )
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from tarmac.llm.source_mixing import fair_slots, in_mixed_order, mix_sources
+from tarmac.llm.source_mixing import fair_order, fair_slots, in_mixed_order, mix_sources, whole_shares
 from tests.llm.texts import documents
 
 
@@ -37,3 +37,20 @@ def test_documents_are_sorted_into_the_mix(spark):
     assert mixed.columns == docs.columns + ["slot", "position"]
     assert [r["position"] for r in rows] == sorted(r["position"] for r in rows) and len(rows) == 80
     assert mix_sources(documents(spark, [])).count() == 0
+
+
+def test_long_mixes_follow_the_exact_weights():
+    weights = {"big": 3162.3, "rare": 0.7} | {f"s{k}": 592.3 for k in range(19)}
+    total, taken = sum(weights.values()), dict.fromkeys(weights, 0)
+    endless = dict.fromkeys(weights, 10**9)
+    for t, name in zip(range(1, 50_001), fair_order(whole_shares(weights), endless)):
+        taken[name] += 1
+        assert abs(taken["big"] - t * weights["big"] / total) < 1
+        assert abs(taken["rare"] - t * weights["rare"] / total) < 1
+
+
+def test_every_source_has_a_share_of_its_own(spark):
+    docs = documents(spark, ["t"] * 600).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 300))
+    rows = mix_sources(docs, block_documents=1).collect()
+    assert len({r["component"] for r in rows}) == 300 and all(r["component"] == r["source"] for r in rows)
+    assert len({r["source"] for r in rows if r["slot"] < 300}) == 300
