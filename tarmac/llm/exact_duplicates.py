@@ -3,10 +3,10 @@
 Texts are addressed by a 64-bit hash. A directory over the leading hash bits
 says which bucket owns a key: it starts with one bucket, and every bucket that
 holds more than ``capacity`` keys is split by one more bit, doubling the
-directory up to ``max_depth`` bits. The tasks that own a bucket compare the
-bytes of its texts and chain one entry per distinct text to each key. The
-finished index lies in the shared checkpoint folder, and each document then
-looks up its own entry.
+directory up to ``max_depth`` bits. Grouping by key and whole text gives one
+entry per distinct text; the directory only decides which bucket it is stored
+in. The finished index lies in the shared checkpoint folder, and each document
+then looks up its own entry by hash.
 
 Copies are merged before they are shuffled, so a text that makes up a third of
 the table sends one row per task. The lookup is a plain equi-join whose large
