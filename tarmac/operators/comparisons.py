@@ -14,6 +14,7 @@ from tarmac.functions.columns import PANDEMIC_YEARS, month_index, ratio
 from tarmac.operators.prepare import exclude_years
 
 _CELL = ("carrier", "airport", "year", "month")
+_ROUNDING = 1e-12
 
 
 def _with_flights(current: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def airport_delay_alerts(current: DataFrame, months: int = 24, least_months: int
     judged = known.withColumn("usual", F.when(enough, F.avg("rate").over(past))).withColumn(
         "spread", F.when(enough, F.stddev_samp("rate").over(past))
     )
-    above = F.col("rate") > F.col("usual") + deviations * F.col("spread")
+    # Equal rates can have a mean that differs from them in the last digits.
+    above = F.col("rate") > (F.col("usual") + deviations * F.col("spread")) * (1 + _ROUNDING)
     return judged.select(
         "airport", "year", "month", "rate", "history_months", "usual", "spread",
         F.coalesce(above, F.lit(False)).alias("alert"),
@@ -124,3 +126,35 @@ def aircraft_delay_estimate(current: DataFrame, flown: DataFrame, types: DataFra
         F.sum(F.col("arr_delay") * share).alias("minutes"), F.coalesce(F.sum("_own"), F.lit(0.0)).alias("departures")
     )
     return totals.withColumn("minutes_per_departure", ratio("minutes", "departures"))
+
+
+def delay_change_drivers(current: DataFrame) -> DataFrame:
+    """What an airport's yearly change in delay minutes comes from.
+
+    ``traffic`` is what more or fewer flights would have changed at the earlier
+    year's delay per flight, ``mix`` the shift between carriers that are late more
+    and less often, and ``service`` the carriers' own change. A carrier that is
+    new counts as average for the earlier year. The three add up to ``change``.
+    """
+    cells = _with_flights(current).where(~F.isnan("arr_delay") & ~F.isnan("arr_flights")).groupBy("airport", "carrier", "year").agg(
+        F.sum("arr_flights").alias("flights"), F.sum("arr_delay").alias("minutes")
+    )
+    # Every cell is this year's for its own year, and last year's for the next.
+    sides = cells.select("airport", "carrier", F.inline(F.array(
+        F.struct("year", F.col("flights").alias("f1"), F.col("minutes").alias("d1"), F.lit(None).cast("double").alias("f0"), F.lit(None).cast("double").alias("d0")),
+        F.struct((F.col("year") + 1).alias("year"), F.lit(None).cast("double").alias("f1"), F.lit(None).cast("double").alias("d1"), F.col("flights").alias("f0"), F.col("minutes").alias("d0")),
+    )))
+    carriers = sides.groupBy("airport", "year", "carrier").agg(*(F.max(c).alias(c) for c in ("f0", "d0", "f1", "d1")))
+    totals = carriers.groupBy("airport", "year").agg(
+        *(F.sum(c).alias(c) for c in ("f0", "d0", "f1", "d1")),
+        F.coalesce(F.sum(F.col("f1") * F.col("d0") / F.col("f0")), F.lit(0.0)).alias("_known"),
+        F.coalesce(F.sum(F.when(F.col("f0").isNull(), F.col("f1"))), F.lit(0.0)).alias("_new"),
+    ).where(F.col("f0").isNotNull() & F.col("f1").isNotNull())
+    rate = F.col("d0") / F.col("f0")
+    # This year's flights at last year's delay per flight of each carrier.
+    as_before = F.col("_known") + F.col("_new") * rate
+    return totals.select(
+        "airport", "year", F.round(F.col("d1") - F.col("d0"), 3).alias("change"),
+        F.round((F.col("f1") - F.col("f0")) * rate, 3).alias("traffic"),
+        F.round(as_before - F.col("f1") * rate, 3).alias("mix"), F.round(F.col("d1") - as_before, 3).alias("service"),
+    )

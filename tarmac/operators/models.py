@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import ratio
+
 TRAIN = "train"
 TEST = "test"
 
@@ -139,7 +141,10 @@ def train_test_split(df: DataFrame, keys: Sequence[str] = ("year", "month", "car
 
 
 def evaluate_model(scored: DataFrame, label: str = "arr_delay", prediction: str = "prediction") -> DataFrame:
-    """One row ``n, rmse, mae, r2`` from scored rows, in a single aggregate."""
+    """One row ``n, rmse, mae, r2`` from scored rows, in a single aggregate.
+
+    ``r2`` is null if all labels are equal.
+    """
     e = F.col(label) - F.col(prediction)
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
@@ -152,5 +157,5 @@ def evaluate_model(scored: DataFrame, label: str = "arr_delay", prediction: str
         F.col("n").cast("long").alias("n"),
         F.sqrt("_mse").alias("rmse"),
         "mae",
-        (1 - F.col("_sse") / (F.col("_var") * F.col("n"))).alias("r2"),
+        (1 - ratio("_sse", F.col("_var") * F.col("n"))).alias("r2"),
     )

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import (
     comparisons,
+    delay_spread,
     distributions,
     fleet,
+    known_then,
+    level_shifts,
     metrics,
     models,
     prepare,
@@ -434,3 +437,23 @@ def aircraft_delay_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     flown = clean_segments(load_segments(spark, tables_dir))
     types = quality.aircraft_types_clean(load_aircraft_types(spark, tables_dir))
     return comparisons.aircraft_delay_estimate(_current(spark, tables_dir), flown, types)
+
+
+def delay_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airport's yearly change in delay, split into traffic, carrier mix and service."""
+    return comparisons.delay_change_drivers(_current(spark, tables_dir))
+
+
+def training_rows_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reports with what was known of earlier months when their month began."""
+    return known_then.training_rows_as_of(quality.report_versions(quality.accepted_reports(load_delays(spark, tables_dir))))
+
+
+def airport_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each airport's monthly delay moved to a lasting new level."""
+    return level_shifts.airport_level_shifts(_current(spark, tables_dir))
+
+
+def delay_spread_between_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of all delay minutes arose at each airport."""
+    return delay_spread.delay_spread_between_airports(_current(spark, tables_dir), clean_segments(load_segments(spark, tables_dir)))
