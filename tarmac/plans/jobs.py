@@ -10,6 +10,7 @@ from :func:`tarmac.sources.sinks.job_folder`, one per job and input.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -77,8 +78,10 @@ def publish_delay_reports(spark: SparkSession, raw: DataFrame, table_path: str,
     """Validate raw reports, quarantine rejects and publish the current table.
 
     The current table is partitioned by ``year``; both outputs are
-    overwritten, so the job is idempotent.
+    overwritten, so the job is idempotent. What an earlier merge had staged for
+    the old table is void.
     """
+    _mark_applied(spark, table_path)
     write_table(quality.quarantine_delay_reports(raw), quarantine_path)
     write_table(quality.ingest_delay_rows(raw), table_path, ["year"])
     return read_delay_table(spark, table_path)
@@ -93,8 +96,14 @@ def _apply_staged(spark: SparkSession, table_path: str, schema: StructType) -> N
         .partitionBy("year")
         .parquet(table_path)
     )
-    marker, fs = _file(spark, os.path.join(staged_path, "_APPLIED"))
-    fs.create(marker).close()
+    _mark_applied(spark, table_path)
+
+
+def _mark_applied(spark: SparkSession, table_path: str) -> None:
+    """Say that the staged rows beside a table, if there are any, are not needed any more."""
+    staged, fs = _file(spark, _staging(table_path))
+    if fs.exists(staged):
+        fs.create(staged.suffix("/_APPLIED")).close()
 
 
 def _staging(table_path: str) -> str:
@@ -112,6 +121,26 @@ def finish_staged_merge(spark: SparkSession, table_path: str, schema: StructType
         _apply_staged(spark, table_path, schema)
 
 
+def start_table(spark: SparkSession, table_path: str, schema: StructType) -> None:
+    """Put an empty table, partitioned by ``year``, in the place of whatever was at ``table_path``."""
+    _mark_applied(spark, table_path)
+    write_table(spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)), table_path, ["year"])
+
+
+def merge_staged(spark: SparkSession, table_path: str, schema: StructType, merged: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the years of a table that ``merged`` returns when given the table, empty if there is none.
+
+    The new rows are first written whole beside the table, and a merge that was
+    stopped while it replaced the old ones is finished by the next.
+    """
+    finish_staged_merge(spark, table_path, schema)
+    if not _exists(spark, table_path):
+        start_table(spark, table_path, schema)
+    table = spark.read.schema(schema).parquet(table_path).select(*schema.names)
+    write_table(merged(table), _staging(table_path), ["year"])
+    _apply_staged(spark, table_path, schema)
+
+
 def merge_into_delay_table(spark: SparkSession, table_path: str, batch_raw: DataFrame,
                            quarantine_path: str, batch_id: int | str = 0) -> None:
     """Upsert a raw batch into the published current table in place.
@@ -184,22 +213,23 @@ def add_to_history(spark: SparkSession, path: str, batch_raw: DataFrame) -> None
     way of a staging folder as in :func:`merge_into_delay_table`, so a batch can
     be repeated after a failure.
     """
-    finish_staged_merge(spark, path, HISTORY_SCHEMA)
     loads = quality.accepted_reports(batch_raw).select(*quality.DELAY_KEY, "loaded_at", "arr_delay")
-    if _exists(spark, path):
-        known = read_history(spark, path).join(loads.select("year").distinct(), "year", "left_semi")
-        loads = loads.unionByName(
+
+    def renumbered(history: DataFrame) -> DataFrame:
+        known = history.join(loads.select("year").distinct(), "year", "left_semi")
+        return quality.report_versions(loads.unionByName(
             known.select(*quality.DELAY_KEY, F.col("valid_from").alias("loaded_at"), "arr_delay")
-        )
-    write_table(quality.report_versions(loads), _staging(path), ["year"])
-    _apply_staged(spark, path, HISTORY_SCHEMA)
+        ))
+
+    merge_staged(spark, path, HISTORY_SCHEMA, renumbered)
 
 
 def delay_report_history(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Publish every version of each report: loads before ``cutoff`` first, the later ones added."""
+    """Publish every version of each report anew: loads before ``cutoff`` first, the later ones added."""
     raw = load_delays(spark, tables_dir)
     early = F.coalesce(F.unix_micros("loaded_at") < F.lit(int(cutoff.timestamp() * 1_000_000)), F.lit(False))
     path = os.path.join(job_folder(spark, "delay_history", tables_dir), "versions")
+    start_table(spark, path, HISTORY_SCHEMA)
     for batch in (raw.where(early), raw.where(~early)):
         add_to_history(spark, path, batch)
     return read_history(spark, path)
