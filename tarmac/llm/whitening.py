@@ -50,8 +50,9 @@ def whole_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     and so is one whose length isn't the most common one (of equally common
     lengths, the greatest).
     """
-    bad = lambda e: e.isNull() | F.isnan(e) | (F.abs(e) == float("inf"))
-    sound = vectors.where(F.size(column) > 0).where(~F.exists(column, bad))
+    sound = vectors.where(F.size(column) > 0).where(
+        ~F.exists(column, lambda e: e.isNull() | F.isnan(e) | (F.abs(e) == float("inf")))
+    )
     length = sound.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     whole = F.transform(column, lambda e: F.floor(e.cast("double") * STEPS) + OFFSET)
     return sound.where(F.size(column) == (length["n"] if length else 0)).select("vec_id", whole.alias("x"))
