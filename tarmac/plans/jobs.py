@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.operators import distributions, models, prepare, quality, summaries
+from tarmac.operators import delay_ranges, distributions, level_shifts, models, prepare, quality, summaries
 from tarmac.operators.fleet import fleet_delays
 from tarmac.operators.ranking import top_airports_by_year
 from tarmac.operators.segments import clean_segments, rejected_segments
@@ -348,6 +348,36 @@ def carrier_airport_forecast_job(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(forecast)
 
 
+def airport_forecast_interval(spark: SparkSession, tables_dir: str, year: int = forecasts.GRID_YEAR) -> DataFrame:
+    """Forecast each airport's monthly delay in ``year`` with a range, beside a test on the latest year.
+
+    Writes the monthly totals, the test's error and share of totals in range, the
+    model fitted on all years, and the forecast that the saved model gives. The
+    forecast holds the tested months too, with the ``actual`` totals.
+    """
+    root = job_folder(spark, "airport_forecast_interval", tables_dir)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, os.path.join(root, name))
+        return spark.read.parquet(os.path.join(root, name))
+
+    accepted = quality.accepted_reports(prepare.exclude_years(load_delays(spark, tables_dir)).where(F.col("year") < year))
+    totals = stored(level_shifts.monthly_series(quality.current_reports(accepted.drop("carrier_name", "airport_name"))), "totals")
+    latest = totals.agg(F.max("year")).first()[0]
+    earlier = totals.where(F.col("year") < F.lit(latest))
+    months = totals.where(F.col("year") == F.lit(latest)).withColumnRenamed("minutes", "actual")
+    tested = delay_ranges.forecast_ranges(delay_ranges.fit_ranges(earlier), months)
+    stored(delay_ranges.range_test(tested, earlier.agg(F.avg("minutes")).first()[0]), "test_error")
+
+    fitted = delay_ranges.fit_ranges(totals)
+    saved = delay_ranges.RangeModel(stored(fitted.levels, "model/levels"), stored(fitted.factors, "model/factors"))
+    grid = totals.select("airport").distinct().select(
+        "airport", F.lit(year).alias("year"), F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"), F.lit(None).cast("double").alias("actual")
+    )
+    columns = ("airport", "year", "month", "lower", "prediction", "upper", "actual")
+    return stored(delay_ranges.forecast_ranges(saved, grid).select(*columns).unionByName(tested.select(*columns)), "forecast")
+
+
 def delay_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the nine dashboard results and report their row counts.
 
