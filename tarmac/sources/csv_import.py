@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.sources.sinks import write_table
-from tarmac.sources.tables import from_string
+from tarmac.sources.tables import CSV_FORMAT, from_string
 
 MISSING_NUMBERS = ("", "NA", "NaN")
 
 REPORT_SCHEMA = "source string, column_name string, rows long, missing long, unreadable long, distinct_values long"
 
 
-def _cell(name: str, kind: T.DataType) -> Column:
+def typed_cell(name: str, kind: T.DataType) -> Column:
     """The typed ``value`` of a cell and whether it is ``missing``."""
     text = F.col(f"`{name}`")
     missing = text.isNull()
@@ -39,10 +39,10 @@ def import_csv(spark: SparkSession, path: str, schema: T.StructType, columns: Se
     unreadable cells and distinct values loaded. A file that lacks one of
     ``columns`` raises ``ValueError`` and writes nothing.
     """
-    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    raw = spark.read.options(**CSV_FORMAT).csv(path)
     if lacking := [c for c in columns if c not in raw.columns]:
         raise ValueError(f"{path} lacks columns: {', '.join(lacking)}")
-    cells = raw.select(*[_cell(c, schema[c].dataType).alias(c) for c in columns])
+    cells = raw.select(*[typed_cell(c, schema[c].dataType).alias(c) for c in columns])
     write_table(cells.select(*[F.col(c)["value"].alias(c) for c in columns]), table_path)
     counts = cells.agg(F.count(F.lit(1)).alias("rows"), *[
         f for c in columns for f in (

@@ -10,6 +10,7 @@ failing the scan; integer codes written as ``612.0`` are accepted.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,17 +132,34 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+#: How all CSV input is read: fields may hold line breaks, and quotes inside quoted fields are doubled.
+CSV_FORMAT = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"'}
+_CSV_NAME = re.compile(r"\.csv(\.\w+)?$", re.IGNORECASE)
+
+
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """True for a CSV file, compressed or not, and for a folder that has any directly inside."""
+    if _CSV_NAME.search(path):
+        return True
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    inside = fs.listStatus(hpath) if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory() else []
+    return any(_CSV_NAME.search(status.getPath().getName()) for status in inside)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                columns: Sequence[str] | None = None) -> DataFrame:
     """Read a Parquet or CSV (with header) table at ``path`` and conform it.
 
-    The file has to have the named ``columns``, or all of ``schema`` if none are
-    named, as for ingestion.
+    ``path`` is a file or a folder, and CSV files may be compressed. They have to
+    have the named ``columns``, or all of ``schema`` if none are named, as for
+    ingestion. The CSV files of a folder share one order of columns; see
+    :mod:`tarmac.sources.folder_load` for mixed ones.
     """
     if columns is not None:
         schema = T.StructType([schema[c] for c in columns])
-    if path.lower().endswith(".csv"):
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    if is_csv(spark, path):
+        raw = spark.read.options(**CSV_FORMAT).csv(path)
     else:
         raw = spark.read.parquet(path)
     return conform(raw, schema)
