@@ -4,8 +4,10 @@ The blended-spectrum presence kernel of two texts is the number of character
 n-grams, of one to three bytes, that occur in both, divided by the geometric
 mean of their numbers of n-grams. Nyström landmarks stand in for the training
 set, and kernel ridge regression gives one scoring function per language,
-fitted against the rest. A batch of texts is then scored by two matrix
-products: presence times landmarks, and kernel values times coefficients.
+fitted against the rest. A text's scores are its kernel values with the landmarks
+times the coefficients. As the kernel is a product itself, landmarks and
+coefficients are multiplied beforehand, and a batch of texts takes one matrix
+product over all n-grams of the landmarks, however many there are.
 """
 
 from __future__ import annotations
@@ -17,17 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tarmac.llm.shared import holdout, table
 from tarmac.llm.text_arrays import text_slices
 
-#: Documents per language that the model is fitted on, at most, and how many of
-#: them, over all languages, are landmarks.
+#: Documents per language that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 400
-LANDMARKS = 256
+#: Landmarks over all languages, and for each if that is more.
+LANDMARKS, LANDMARKS_PER_LANGUAGE = 256, 16
 
-#: N-grams that the kernel looks at: those in the most training texts.
-VOCABULARY = 4096
+#: Entries of a presence matrix that are held at once, of 4 bytes each.
+ENTRIES_AT_ONCE = 1 << 23
 
 #: A language that no text can be told to be in.
 UNDETERMINED = "und"
@@ -54,7 +57,7 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def presence(data: np.ndarray, offsets: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
-    """A row per text with 1 for each n-gram of the vocabulary that it has.
+    """A row per text with 1 for each n-gram that it has among ``width`` ones.
 
     ``places`` gives the column of each n-gram, or ``width`` if it has none.
     """
@@ -67,62 +70,76 @@ def presence(data: np.ndarray, offsets: np.ndarray, places: np.ndarray, width: i
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``places`` has each n-gram's row in ``weights``, which has a column per language."""
+
     languages: list[str]
     places: np.ndarray
-    landmarks: np.ndarray
-    coefficients: np.ndarray
+    weights: np.ndarray
+
+    def scores(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """First row, last row + 1, scores by language, and the texts' bytes and offsets."""
+        for first, last, data, offsets, rows in _presences(column, self.places, len(self.weights)):
+            yield first, last, rows @ self.weights / _norm(rows)[:, None], data, offsets
+
 
+def _norm(rows: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(rows.sum(axis=1), 1))
 
-def _kernel(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    sizes = np.sqrt(np.maximum(one.sum(axis=1), 1)[:, None] * np.maximum(other.sum(axis=1), 1)[None])
-    return one @ other.T / sizes
 
+def _presences(column: pa.Array, places: np.ndarray, width: int) -> Iterator[tuple]:
+    for first, last, data, offsets in text_slices(column, rows=max(1, ENTRIES_AT_ONCE // (width + 1))):
+        yield first, last, data, offsets, presence(data, offsets, places, width)
 
-def fit(texts: list[str], langs: list[str], landmarks: int = LANDMARKS, vocabulary: int = VOCABULARY,
-        ridge: float = 1e-3) -> LanguageModel:
+
+def _gram_sets(column: pa.Array) -> list[np.ndarray]:
+    """The different n-grams of each text."""
+    width, found = _RADIX + _RADIX**2 + _RADIX**3, []
+    for first, last, data, offsets in text_slices(column):
+        cells = np.unique(np.concatenate([rows * np.int64(width) + number for rows, number in _grams(data, offsets)]))
+        found += np.split(cells % width, np.searchsorted(cells, np.arange(1, last - first) * width))
+    return found
+
+
+def fit(texts: list[str], langs: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-3) -> LanguageModel:
     """Fit one scoring function per language; a deterministic choice of landmarks."""
     names = sorted(set(langs))
-    width = _RADIX + _RADIX**2 + _RADIX**3
-    column = pa.array(texts, pa.large_string())
-    held = np.zeros(width, np.int64)
-    slices = list(text_slices(column))
-    for _, _, data, offsets in slices:
-        for rows, number in _grams(data, offsets):
-            held += np.bincount(np.unique(rows * np.int64(width) + number) % width, minlength=width)
-    used = np.argsort(-held, kind="stable")[:vocabulary]
-    used = used[held[used] > 0]
-    places = np.full(width, len(used), np.int16)
-    places[used] = np.arange(len(used))
-    rows = np.concatenate([presence(data, offsets, places, len(used)) for _, _, data, offsets in slices])
-    truth = np.where(np.array(langs)[:, None] == np.array(names)[None], 1.0, -1.0)
     # Every k-th text of each language in turn, so that all languages have landmarks.
     order = np.argsort(np.array(langs), kind="stable")
-    chosen = np.unique(order[np.linspace(0, len(order) - 1, min(landmarks, len(order))).astype(int)])
-    marks = rows[chosen]
-    to_marks, among = _kernel(rows, marks).astype(float), _kernel(marks, marks).astype(float)
-    left = to_marks.T @ to_marks + ridge * len(texts) * among + 1e-6 * np.eye(len(marks))
-    return LanguageModel(names, places, marks, np.linalg.solve(left, to_marks.T @ truth))
+    landmarks = min(max(landmarks, LANDMARKS_PER_LANGUAGE * len(names)), len(order))
+    chosen = np.unique(order[np.linspace(0, len(order) - 1, landmarks).astype(int)])
+    sets = _gram_sets(pa.array([texts[i] for i in chosen], pa.large_string()))
+    known = np.unique(np.concatenate(sets))
+    places = np.full(_RADIX + _RADIX**2 + _RADIX**3, len(known), np.int32)
+    places[known] = np.arange(len(known))
+    marks = np.zeros((len(known), len(chosen)), np.float32)
+    for k, grams in enumerate(sets):
+        marks[places[grams], k] = 1
+    marks /= np.sqrt(np.maximum(marks.sum(axis=0), 1))
+
+    to_marks = np.concatenate([
+        rows @ marks / _norm(rows)[:, None] for *_, rows in _presences(pa.array(texts, pa.large_string()), places, len(known))
+    ]).astype(float)
+    truth = np.where(np.array(langs)[:, None] == np.array(names)[None], 1.0, -1.0)
+    left = to_marks.T @ to_marks + ridge * len(texts) * to_marks[chosen] + 1e-6 * np.eye(len(chosen))
+    return LanguageModel(names, places, (marks @ np.linalg.solve(left, to_marks.T @ truth)).astype(np.float32))
 
 
 def train(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel | None:
     """Fit on at most ``per_language`` documents of each language, chosen by a hash of their id.
 
     Only ``text`` and non-null ``lang`` of documents outside the held-out
-    quarter are used. Returns nothing if there is no such document.
+    quarter are used. Returns nothing if there is no such document. All
+    languages' documents are chosen in one scan and fetched in another.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~holdout())
-    langs = [r["lang"] for r in known.select("lang").distinct().collect()]
-    texts, labels = [], []
-    for lang in sorted(langs):
-        ids = known.where(F.col("lang") == lang).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-        # Bounded by the parameter, so it may be broadcast.
-        few = known.select("doc_id", "text", "lang").where(F.col("lang") == lang).join(
-            F.broadcast(ids.limit(per_language)), "doc_id", "left_semi"
-        )
-        found = sorted(r["text"] for r in few.select("text").collect())
-        texts += found
-        labels += [lang] * len(found)
-    return fit(texts, labels) if texts else None
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~holdout()).select(
+        "doc_id", "lang", "text", F.xxhash64("doc_id").alias("_order")
+    )
+    by_hash = Window.partitionBy("lang").orderBy("_order", "doc_id")
+    ids = known.select("doc_id", "lang", "_order").withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= per_language)
+    # Bounded by the parameter and the number of languages, so it may be broadcast.
+    few = known.join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi").select("lang", "text")
+    found = sorted(tuple(r) for r in few.collect())
+    return fit([text for _, text in found], [lang for lang, _ in found]) if found else None
 
 
 def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -140,9 +157,7 @@ def _predictor(model: LanguageModel | None) -> Callable:
         for batch in batches:
             langs = np.full(batch.num_rows, UNDETERMINED, object)
             sure = np.zeros(batch.num_rows)
-            for first, last, data, offsets in text_slices(batch["text"]) if model else ():
-                rows = presence(data, offsets, model.places, model.landmarks.shape[1])
-                scores = _kernel(rows, model.landmarks) @ model.coefficients
+            for first, last, scores, data, offsets in model.scores(batch["text"]) if model else ():
                 letters = _has_letter(data, offsets)
                 best = np.array(model.languages, object)[scores.argmax(axis=1)]
                 langs[first:last] = np.where(letters, best, UNDETERMINED)

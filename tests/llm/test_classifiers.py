@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import functions as F
 
-from tarmac.llm.language_id import identify_languages
+from tarmac.llm.language_id import fit, identify_languages
 from tarmac.llm.quality_classifier import keep_good, marginals, score_quality
 from tests.llm.texts import ODD_TEXTS, documents, sentence
 
@@ -24,6 +25,39 @@ def test_languages_are_told_apart_on_held_out_documents(spark):
     assert rows[211]["lang_pred"] != "und"
 
 
+def test_scores_equal_the_kernel_of_plain_sets():
+    rng = random.Random(3)
+    texts = [sentence(rng, rng.randint(1, 40), "abcé" if k % 3 else "bcd漢") for k in range(30)] + ["", "A,a  b"]
+    langs = [f"l{k % 3}" for k in range(len(texts))]
+
+    def grams(text):
+        letters = "".join(chr(b) if b > 127 or chr(b).isalpha() else "_" for b in text.lower().encode())
+        return {letters[i:i + n] for n in (1, 2, 3) for i in range(len(letters) - n + 1)}
+
+    def kernel(one, other):
+        return len(one & other) / np.sqrt(max(len(one), 1) * max(len(other), 1))
+
+    # With every text a landmark, this is plain kernel ridge regression.
+    sets = [grams(t) for t in texts]
+    among = np.array([[kernel(a, b) for b in sets] for a in sets])
+    truth = np.where(np.array(langs)[:, None] == np.array(["l0", "l1", "l2"])[None], 1.0, -1.0)
+    left = among.T @ among + 1e-3 * len(texts) * among + 1e-6 * np.eye(len(texts))
+    expected = among @ np.linalg.solve(left, among.T @ truth)
+    got = np.concatenate([scores for _, _, scores, *_ in fit(texts, langs).scores(pa.array(texts, pa.large_string()))])
+    assert np.abs(got - expected).max() < 1e-3
+
+
+def test_many_languages_in_many_scripts_are_told_apart(spark):
+    rng = random.Random(4)
+    # Made-up languages: twelve letters each, of scripts far apart.
+    letters = [c for c in map(chr, range(0x100, 0xA000)) if c.isalpha()]
+    scripts = ["".join(rng.sample(letters[first:first + 60], 12)) for first in range(0, 40 * 600, 600)]
+    texts = [sentence(rng, 30, scripts[k % 40]) for k in range(1600)]
+    docs = documents(spark, texts).withColumn("lang", F.concat(F.lit("l"), F.col("doc_id") % 40))
+    rows = identify_languages(docs).where("held_out").collect()
+    assert sum(r["lang_pred"] == f"l{r['doc_id'] % 40}" for r in rows) >= 0.99 * len(rows) > 200
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["some text", None], lang=None)
     assert [r["lang_pred"] for r in identify_languages(docs).collect()] == ["und", "und"]
