@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from tarmac.llm.html_blocks import text_blocks
 from tarmac.llm.html_extraction import extract_main_text
 
@@ -37,3 +41,17 @@ def test_article_without_its_surroundings(spark):
 
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_scripts_do_not_hide_what_follows():
+    page = """<p>a</p><script>x = "<a '"; if (b<c) y = '>'</script><p>b</p><!-- <p> --><p title="x>c</p><p id="y">d"""
+    assert [b.text for b in text_blocks(page)] == ["a", "b", "c", "d"]
+
+
+@pytest.mark.parametrize("broken", ["<a ' x", "word <c ", "<div>x", "<script>", '<a ">" b', "<p>a</div>", "<", "<!--", "<ul><li>", "</p"])
+def test_broken_pages_take_time_in_proportion(broken):
+    # Made-up pages of a megabyte, each of one kind of broken markup.
+    for end in ("", ">"):
+        start = time.process_time()
+        text_blocks(broken * (1_000_000 // len(broken)) + end)
+        assert time.process_time() - start < 8
