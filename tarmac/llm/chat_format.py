@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 
@@ -89,8 +90,8 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     by ``turn`` (nulls last), then role and content; null roles and texts count
     as empty; repeated rows are repeated turns. Returns ``conv_id``,
     ``formatted``, ``loss_spans`` (``start`` and ``length`` in code points of
-    the content of every turn whose role is ``learn_from``) and
-    ``attachments``. An empty table gives an empty result.
+    the content of every turn whose role is ``learn_from``, and that turn's
+    number from 0) and ``attachments``. An empty table gives an empty result.
     """
     parts = F.col("parts") if "parts" in turns.columns else text_parts(F.col("text"))
     flat = turns.select(
@@ -103,35 +104,24 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
             F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS)).alias("opening"),
         ).alias("t"),
     )
-    ordered = flat.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("t"))
-    length = F.char_length
-
-    def span(so_far: Column, t: Column) -> Column:
-        start = so_far["end"] + length(t["opening"])
-        own = F.struct(start.alias("start"), length(t["content"]).alias("length"))
-        return F.struct(
-            (start + length(t["content"]) + len(END)).alias("end"),
-            F.when(t["role"] == learn_from, F.concat(so_far["spans"], F.array(own)))
-            .otherwise(so_far["spans"]).alias("spans"),
-        )
-
-    none = F.array().cast("array<struct<start:int,length:int>>")
+    # Where each turn's content ends, from a running sum that never looks back.
+    in_order = Window.partitionBy("conv_id").orderBy("t")
+    length = F.char_length("t.content").cast("long")
+    end = F.sum(F.char_length("t.opening") + length + len(END)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(END)
+    numbered = flat.select("conv_id", F.struct(
+        (F.row_number().over(in_order) - 1).alias("number"), (end - length).alias("start"), length.alias("length"), "t",
+    ).alias("n"))
+    ordered = numbered.groupBy("conv_id").agg(F.sort_array(F.collect_list("n")).alias("n"))
+    learned = F.filter("n", lambda n: n["t"]["role"] == learn_from)
     return ordered.select(
         "conv_id",
-        F.array_join(
-            F.transform("t", lambda t: F.concat(t["opening"], t["content"], F.lit(END))), ""
-        ).alias("formatted"),
-        F.aggregate(
-            "t", F.struct(F.lit(0).alias("end"), none.alias("spans")), span, lambda s: s["spans"]
-        ).alias("loss_spans"),
-        F.flatten(
-            F.transform(
-                "t",
-                lambda t, i: F.transform(
-                    t["attached"], lambda a: F.struct(i.alias("position"), a.alias("attachment"))
-                ),
-            )
-        ).alias("attachments"),
+        F.array_join(F.transform("n", lambda n: F.concat(n["t"]["opening"], n["t"]["content"], F.lit(END))), "").alias("formatted"),
+        F.transform(learned, lambda n: F.struct(
+            n["start"].cast("int").alias("start"), n["length"].cast("int").alias("length"), n["number"].alias("turn")
+        )).alias("loss_spans"),
+        F.flatten(F.transform("n", lambda n: F.transform(
+            n["t"]["attached"], lambda a: F.struct(n["number"].alias("position"), a.alias("attachment"))
+        ))).alias("attachments"),
     )
 
 
@@ -148,13 +138,16 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_loss_text(formatted: Column, spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing in between."""
-    return F.array_join(
-        F.transform(
-            spans, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["length"]))
-        ),
-        "",
-    )
+    """All text under the loss mask, unescaped, with nothing in between.
+
+    A span ends where its turn does, so each is read from the end of that turn
+    instead of counting characters from the start of the conversation.
+    """
+    both = F.array(F.struct(F.split(formatted, r"<\|end\|>").alias("turns"), spans.alias("spans")))
+    # Inside the outer function the turns are at hand, and not split again for each span.
+    return F.transform(both, lambda b: F.array_join(F.transform(
+        b["spans"], lambda s: unescape(F.right(F.get(b["turns"], s["turn"]), s["length"]))
+    ), ""))[0]
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

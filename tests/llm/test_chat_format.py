@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 from pyspark.sql import functions as F
 
@@ -42,5 +43,19 @@ def test_parts_become_placeholders_and_attachments(spark):
     ]
 
 
+def test_long_conversations_take_time_in_proportion(spark):
+    # Made-up turns; a quadratic step would take minutes for these.
+    turns = spark.range(40_000).selectExpr(
+        "1L AS conv_id", "int(id) AS turn", "if(id % 2 = 1, 'assistant', 'user') AS role", "concat('é🙂 <s> ', id) AS text"
+    )
+    start = time.monotonic()
+    row = conversation_digests(turns).first()
+    assert time.monotonic() - start < 40
+    loss = "".join(f"é🙂 <s> {k}" for k in range(1, 40_000, 2))
+    assert (row["n_turns"], row["loss_sha256"]) == (40_000, hashlib.sha256(loss.encode()).hexdigest())
+    few = format_conversations(turns.where("turn < 6")).first()
+    assert [few["formatted"][s["start"]:s["start"] + s["length"]] for s in few["loss_spans"]] == [f"é🙂 <\\s> {k}" for k in (1, 3, 5)]
+
+
 def test_no_conversations(spark):
     assert conversation_digests(spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")).count() == 0
