@@ -40,6 +40,10 @@ DEPTH = 3
 #: Unrelated documents from which a template is recurring.
 LEAST_DOCUMENTS = 20
 
+#: The same for lines of up to ``DEPTH`` words, if it is more: one in so many documents.
+#: Unrelated authors write the same short lines, the more of them the larger the corpus.
+SHORT_LINES_ONE_IN = 2000
+
 #: Share of the words behind the leading ones on which a line has to agree.
 AGREEMENT = 0.6
 
@@ -94,7 +98,10 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """``doc_id, node, line_no, line, leaf`` of every line that has a word."""
+    """``doc_id, node, line_no, line, leaf`` of every line that has a letter or digit.
+
+    Others, such as closing brackets, are part of what stands around them.
+    """
     lines = docs.select(
         "doc_id", _document().alias("node"), F.posexplode(F.split("text", LINE_BREAK)).alias("line_no", "line")
     )
@@ -102,7 +109,7 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     leading = _masked(F.substring_index("line", " ", depth))
     # Short lines of nothing but numbers have no fixed word, so only equal ones belong together.
     only_numbers = (spaces < depth - 1) & ~F.col("line").rlike(r"(?<![^ ])[^ \d]++(?![^ ])")
-    return lines.where(F.col("line").rlike(r"\S")).select(
+    return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
         "doc_id", "node", "line_no", "line",
         F.xxhash64(spaces, F.when(only_numbers, F.col("line")).otherwise(leading)).alias("leaf"),
     )
@@ -179,12 +186,16 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: int =
         .groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("nodes"))
     )
     placed = _placed(shapes, least, depth)
-    lines = found.select("doc_id", "line_no", "node", "leaf", F.xxhash64("words").alias("shape"))
-    told = saved(lines.join(placed, ["leaf", "shape"]).select("doc_id", "line_no", "node", "leaf", "template"))
-    recurring = (
-        told.select("leaf", "template", "node").distinct().join(copy_groups(docs), "node", "left")
-        .select("leaf", "template", F.coalesce("component", "node").alias("origin")).distinct()
-        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("origins")).where(F.col("origins") >= least)
+    lines = found.select(
+        "doc_id", "line_no", "node", "leaf", F.xxhash64("words").alias("shape"), (F.size("words") <= depth).alias("short")
+    )
+    told = saved(lines.join(placed, ["leaf", "shape"]).select("doc_id", "line_no", "node", "leaf", "template", "short"))
+    enough = F.when(F.col("short"), max(least, docs.count() // SHORT_LINES_ONE_IN)).otherwise(least)
+    # Saved, so that Spark can split a very common line in the join below.
+    recurring = saved(
+        told.select("leaf", "template", "short", "node").distinct().join(copy_groups(docs), "node", "left")
+        .select("leaf", "template", "short", F.coalesce("component", "node").alias("origin")).distinct()
+        .groupBy("leaf", "template", "short").agg(F.count(F.lit(1)).alias("origins")).where(F.col("origins") >= enough)
     )
     return told.join(recurring.select("leaf", "template"), ["leaf", "template"], "left_semi").select("doc_id", "line_no")
 
@@ -194,8 +205,9 @@ def drop_recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, depth: i
 
     All columns stay; ``n_lines`` and ``n_dropped`` are added, in place of
     columns of these names. ``least`` is the number of unrelated documents from
-    which a template is recurring. Blank lines are never dropped. A null text stays null and has no lines; an empty one is one empty
-    line. Rows that repeat a ``doc_id`` lose the line numbers found in any of
+    which a template is recurring; short lines take more in a large table. Lines
+    without a letter or digit are never dropped. A null text stays null and has no
+    lines; an empty one is one empty line. Rows that repeat a ``doc_id`` lose the line numbers found in any of
     them, and a row without one loses nothing.
     """
     dropped = recurring_lines(docs, least, depth).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))

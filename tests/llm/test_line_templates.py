@@ -1,5 +1,6 @@
 import random
 
+from tarmac.llm import line_templates
 from tarmac.llm.line_templates import drop_recurring_lines
 from tests.llm.texts import ODD_TEXTS, documents, sentence
 
@@ -91,3 +92,19 @@ def test_short_lines_go_and_blank_lines_and_numbers_stay(spark):
     docs = documents(spark, [f"Read more\n{lines}\nTop\nPage {k}" for k, lines in enumerate(own)])
     got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
     assert got == dict(enumerate(own))
+
+
+def test_code_keeps_its_brackets(spark):
+    rng = random.Random(10)
+    code = [f"def {sentence(rng, 1, 'ijklmnop')}({sentence(rng, 1)}) {{\n    {sentence(rng, 6)};\n    }}\n}}\n---" for k in range(40)]
+    docs = documents(spark, [f"Read more\n{lines}" for lines in code])
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert got == dict(enumerate(code))
+
+
+def test_short_lines_need_more_documents_in_a_large_table(spark, monkeypatch):
+    rng = random.Random(11)
+    monkeypatch.setattr(line_templates, "SHORT_LINES_ONE_IN", 4)
+    texts = [sentence(rng, 9) + "\n" + ("Thank you" if k < 30 else "Read more") + ("\nAll rights are reserved here" if k < 25 else "") for k in range(160)]
+    got = {r["doc_id"]: r["text"].split("\n")[1:] for r in drop_recurring_lines(documents(spark, texts)).collect()}
+    assert got == {k: ["Thank you"] if k < 30 else [] for k in range(160)}
