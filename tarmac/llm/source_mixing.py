@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tarmac.functions.ranking import global_row_number
 from tarmac.llm.shared import saved, table
@@ -143,13 +144,24 @@ def mix_sources(
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` sorted into the mix, with ``slot`` and ``position`` added.
+    """``docs`` sorted into the mix, with ``slot`` and ``position`` added in place of such columns.
 
-    The options are those of ``mix_sources``. ``doc_id`` has to be unique and
-    not null.
+    The options are those of ``mix_sources``. Every row is placed once: rows that
+    repeat a ``doc_id`` share out its places, each in its own source, and so do
+    rows without one.
     """
-    places = mix_sources(docs, **options).select("doc_id", "slot", "position")
-    return docs.drop("slot", "position").join(places, "doc_id").orderBy("position")
+    key = F.xxhash64("doc_id").alias("_key")
+    places = mix_sources(docs, **options).groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("source", "position", "slot"))).alias("_places")
+    )
+    numbered = docs.drop("slot", "position").withColumn("_key", key).withColumn(
+        "_nth", F.row_number().over(Window.partitionBy("_key").orderBy("source"))
+    )
+    # Both sides list a key's rows by source, so the n-th row belongs to the n-th place.
+    placed = numbered.join(places, "_key").withColumn("_place", F.get("_places", F.col("_nth") - 1))
+    return placed.select(
+        *numbered.drop("_key", "_nth").columns, F.col("_place.slot").alias("slot"), F.col("_place.position").alias("position")
+    ).orderBy("position")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

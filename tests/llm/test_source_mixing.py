@@ -54,3 +54,14 @@ def test_every_source_has_a_share_of_its_own(spark):
     rows = mix_sources(docs, block_documents=1).collect()
     assert len({r["component"] for r in rows}) == 300 and all(r["component"] == r["source"] for r in rows)
     assert len({r["source"] for r in rows if r["slot"] < 300}) == 300
+
+
+def test_repeated_and_missing_ids_are_placed_once_each(spark):
+    docs = documents(spark, [f"t{k}" for k in range(120)]).withColumn(
+        "doc_id", F.when(F.col("doc_id") < 40, F.col("doc_id") % 3).when(F.col("doc_id") < 60, None).otherwise(F.col("doc_id"))
+    )
+    rows = in_mixed_order(docs, block_documents=4).collect()
+    assert sorted((r["text"], r["source"]) for r in rows) == sorted((r["text"], r["source"]) for r in docs.collect())
+    assert len({r["position"] for r in rows}) == 120
+    # A slot has documents of one source.
+    assert len({(r["slot"], r["source"]) for r in rows}) == len({r["slot"] for r in rows})
