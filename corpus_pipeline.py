@@ -19,25 +19,41 @@ from tarmac.sources.sinks import output_root
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents whose lines look bad. Null and empty texts are judged like any others."""
     return quality_classifier.keep_good(docs, table(spark, tables_dir, "labels"))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    shorter = line_templates.drop_recurring_lines(docs).select(*docs.columns)
+    """Drop lines that recur across unrelated documents; no document goes.
+
+    ``n_chars`` follows the text. All other columns stay as they are, whatever
+    their names, and a null text stays null.
+    """
+    # The operator adds columns of these names.
+    aside = {c: f"given {c}" for c in ("n_lines", "n_dropped") if c in docs.columns}
+    shorter = line_templates.drop_recurring_lines(docs.withColumnsRenamed(aside)).select(
+        *(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns)
+    )
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return shorter
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group that shares most of its word shingles; texts without words all stay."""
     return near_duplicates.one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark passage, edited ones included."""
     return decontamination.drop_leaked(docs, table(spark, tables_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Sort documents into the mix of sources; every row stays, with its ``slot`` and ``position``.
+
+    Columns of these two names are replaced.
+    """
     return source_mixing.in_mixed_order(docs)
 
 
