@@ -1,14 +1,17 @@
 import hashlib
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tarmac.llm.exact_duplicates import bucket_directory, exact_duplicates
 from tests.llm.texts import ODD_TEXTS, documents
 
 
-def test_same_as_grouping_by_text(spark):
+@pytest.mark.parametrize("key_bits", [64, 2, 1])  # few bits make most keys collide
+def test_same_as_grouping_by_text(spark, key_bits):
     texts = ODD_TEXTS + ["long " * 30_000, "long " * 30_000, None, "A", "a "]
-    got = sorted(tuple(r) for r in exact_duplicates(documents(spark, texts), capacity=2, max_depth=4).collect())
+    got = sorted(tuple(r) for r in exact_duplicates(documents(spark, texts), capacity=2, max_depth=4, key_bits=key_bits).collect())
     groups = {}
     for i, t in enumerate(texts):
         groups.setdefault(t or "", []).append(i)
