@@ -29,6 +29,9 @@ TRAINING_DOCUMENTS = 400
 #: Landmarks over all languages, and for each if that is more.
 LANDMARKS, LANDMARKS_PER_LANGUAGE = 256, 16
 
+#: Parts in which a language's training documents are first chosen.
+PARTS = 64
+
 #: Entries of a presence matrix that are held at once, of 4 bytes each.
 ENTRIES_AT_ONCE = 1 << 23
 
@@ -134,8 +137,11 @@ def train(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageMo
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~holdout()).select(
         "doc_id", "lang", "text", F.xxhash64("doc_id").alias("_order")
     )
-    by_hash = Window.partitionBy("lang").orderBy("_order", "doc_id")
-    ids = known.select("doc_id", "lang", "_order").withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= per_language)
+    ids = known.select("doc_id", "lang", "_order")
+    # In parts first, as every task sends its own first documents of each language.
+    for part in ([F.pmod("_order", F.lit(PARTS))], []):
+        by_hash = Window.partitionBy("lang", *part).orderBy("_order", "doc_id")
+        ids = ids.withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= per_language)
     # Bounded by the parameter and the number of languages, so it may be broadcast.
     few = known.join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi").select("lang", "text")
     found = sorted(tuple(r) for r in few.collect())
