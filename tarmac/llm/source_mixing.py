@@ -1,21 +1,25 @@
 """Interleaving document sources so that every stretch has the target mix.
 
 Documents are cut into blocks of one source each, and every output slot takes
-one block. Proportionate-fair scheduling gives the j-th block of a source with
-share w a release time, floor((j - 1) / w), and a deadline, ceil(j / w); the
-released block with the earliest deadline comes next. So at any point each
-source is less than one block away from its share.
-
-The schedule has one entry per block and follows the exact weights from the
-first block to the last. When a source runs out, the others go on in their
-proportions until all documents are placed once.
+half a block. Proportionate-fair scheduling gives the j-th half block of a
+source with share w a release time, floor((j - 1) / w), and a deadline,
+ceil(j / w); the released one with the earliest deadline comes next.
+
+The slots are cut into long stretches, which tasks schedule on their own. Before
+that, the driver shares each stretch out among the sources by the same rule: what
+has to be placed by the stretch's end goes first. So it holds one number per
+source and stretch. The counts at a stretch's ends are less than half a block off
+the exact weights, and so is every slot between them off the stretch's own mix.
+At any point each source is therefore less than one block away from its share.
+
+When a source runs out, the others go on in their proportions until all
+documents are placed once.
 """
 
 from __future__ import annotations
 
 import heapq
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,76 +30,87 @@ from pyspark.sql.window import Window
 from tarmac.functions.ranking import global_row_number
 from tarmac.llm.shared import saved, table
 
-#: Documents in a block.
-BLOCK_DOCUMENTS = 32
+#: Documents in half a block.
+HALF_BLOCK = 16
 
-#: Whole number that stands for all sources' weight together. It is so large that
-#: rounding moves no block.
-WHOLE = 2**60
+#: Slots that one task schedules, for four million documents.
+STRETCH = 1 << 18
 
 #: Sources up to which their list is sent to every task.
 FEW_SOURCES = 100_000
 OTHERS = "others"
 
+PLACES = "component string, half bigint, slot bigint, phase int"
 
-def whole_shares(weights: Mapping[str, float]) -> dict[str, int]:
-    """Whole numbers in proportion to ``weights``, each 1 at least."""
-    total = sum(weights.values())
-    return {k: max(1, round(WHOLE * (w / total))) for k, w in weights.items()}
 
-
-def fair_order(shares: Mapping[str, int], blocks: Mapping[str, int]) -> Iterator[str]:
-    """The source of each slot's block, until all blocks are placed."""
-    period = sum(shares.values())
-    taken = dict.fromkeys(blocks, 0)
-    later = [(0, k) for k in sorted(blocks) if blocks[k]]
-    ready: list[tuple[int, str]] = []
-    now = 0
-    while later or ready:
-        if not ready:
-            # Sources that ran out leave time over, which the others share.
-            now = max(now, later[0][0])
+def fair_order(counts: Sequence[int]) -> Iterator[int]:
+    """The source of each slot, for sources that take ``counts`` slots in all."""
+    period = sum(counts)
+    taken = [0] * len(counts)
+    later = [(0, k) for k, n in enumerate(counts) if n]
+    ready: list[tuple[int, int]] = []
+    for now in range(period):
         while later and later[0][0] <= now:
             _, k = heapq.heappop(later)
-            heapq.heappush(ready, (-(-(taken[k] + 1) * period // shares[k]), k))
+            heapq.heappush(ready, (-(-(taken[k] + 1) * period // counts[k]), k))
         _, k = heapq.heappop(ready)
         yield k
-        now += 1
         taken[k] += 1
-        if taken[k] < blocks[k]:
-            heapq.heappush(later, (taken[k] * period // shares[k], k))
-
-
-def fair_slots(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots that each source's blocks take in one period of all shares' sum."""
-    slots: dict[str, list[int]] = {k: [] for k in shares}
-    for slot, k in enumerate(fair_order(shares, shares)):
-        slots[k].append(slot)
-    return slots
-
-
-def schedule(shares: Mapping[str, int], blocks: Mapping[str, int]) -> pa.Table:
-    """``component, block, slot, phase`` of every block; a phase ends as a source runs out."""
-    names = list(blocks)
-    number = {k: i for i, k in enumerate(names)}
-    used, phase = dict.fromkeys(blocks, 0), 0
-    component, block, phases = array("i"), array("q"), array("i")
-    for k in fair_order(shares, blocks):
-        component.append(number[k])
-        block.append(used[k])
-        phases.append(phase)
-        used[k] += 1
-        phase += used[k] == blocks[k]
-    return pa.table({
-        "component": pa.array(names, pa.string()).take(pa.array(np.frombuffer(component, np.int32))),
-        "block": np.frombuffer(block, np.int64), "slot": np.arange(len(block)),
-        "phase": np.frombuffer(phases, np.int32),
-    })
+        if taken[k] < counts[k]:
+            heapq.heappush(later, (taken[k] * period // counts[k], k))
+
+
+def share_stretches(weights: np.ndarray, halves: np.ndarray, stretch: int = STRETCH) -> tuple[np.ndarray, np.ndarray, int]:
+    """The slots between stretches, what each source has placed by then, and the slot up to which all sources last.
+
+    ``halves`` has each source's number of half blocks. A stretch also ends where
+    the first source runs out.
+    """
+    # In a mix without blocks, source k is used up at time halves / weights; time runs faster the fewer are left.
+    ends = halves / weights
+    order = np.argsort(ends)
+    time = np.append(0, ends[order])
+    left = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0)
+    slots = np.append(0, np.cumsum(halves[order]) + ends[order] * left)
+    total, on_target = int(halves.sum()), int(slots[1] + 1e-6)
+    borders = np.union1d(np.arange(0, total, stretch), [on_target, total])
+    placed = np.zeros((len(borders), len(halves)), np.int64)
+    for i, slot in enumerate(borders[1:], 1):
+        share = np.minimum(halves, weights * np.interp(slot, slots, time))
+        placed[i] = np.maximum(placed[i - 1], np.floor(share) - 1)
+        following = placed[i][:, None] + [1, 2]
+        due = np.where(following <= np.ceil(share)[:, None], following / weights[:, None], np.inf)
+        first = np.argsort(due, axis=None, kind="stable")[:slot - placed[i].sum()]
+        placed[i] += np.bincount(first // 2, minlength=len(halves))
+    return borders, placed, on_target
+
+
+def schedule(spark: SparkSession, weights: Mapping[str, float], halves: Mapping[str, int], stretch: int = STRETCH) -> DataFrame:
+    """``component, half, slot, phase`` of every half block; phase 0 lasts as long as all sources do."""
+    names = pa.array(list(halves), pa.string())
+    borders, placed, on_target = share_stretches(
+        np.array([weights[k] for k in halves], float), np.array(list(halves.values()), np.int64), stretch
+    )
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slot, before, after in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                counts = np.subtract(after, before)
+                source = np.fromiter(fair_order(counts.tolist()), np.int64, counts.sum())
+                # A source's slots in order take its half blocks in order.
+                order = np.argsort(source, kind="stable")
+                half = np.arange(len(order)) + np.repeat(before - np.cumsum(counts) + counts, counts)
+                yield pa.record_batch([
+                    names.take(pa.array(source[order])), pa.array(half), pa.array(slot + order),
+                    pa.array(np.full(len(order), slot >= on_target, np.int32)),
+                ], ["component", "half", "slot", "phase"])
+
+    stretches = pa.table({"slot": borders[:-1], "before": list(placed[:-1]), "after": list(placed[1:])})
+    return spark.createDataFrame(stretches).mapInArrow(place, PLACES)
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str, float] | None = None, flattening: float = 0.5,
-    block_documents: int = BLOCK_DOCUMENTS,
+    docs: DataFrame, weights: Mapping[str, float] | None = None, flattening: float = 0.5, half_block: int = HALF_BLOCK
 ) -> DataFrame:
     """Give every document its place in a mix of all sources.
 
@@ -105,8 +120,9 @@ def mix_sources(
     ``flattening``. Documents with a null source are ``others`` too.
 
     Returns one row per input row: ``doc_id``, ``source``, ``component`` (whose
-    share it uses), ``block``, ``slot``, ``phase`` (0 as long as all sources
-    last and the mix is on target) and ``position``, the order to read the
+    share it uses), ``block`` of two times ``half_block`` documents, ``slot``
+    (the place of half a block), ``phase`` (0 as long as all sources last and
+    the mix is on target, then 1) and ``position``, the order to read the
     documents in. Inside a source documents are ordered by a hash. Nothing is
     dropped or repeated, and an empty table gives an empty result.
     """
@@ -123,23 +139,21 @@ def mix_sources(
     sizes = saved(ranked.groupBy("component").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("count")))
     counts = {r["component"]: r["count"] for r in sizes.select("component", "count").collect()}
     if not counts:
-        plan = spark.createDataFrame([], "component string, block bigint, slot bigint, phase int")
+        plan = spark.createDataFrame([], PLACES)
     else:
         if weights is None:
             named = {k: n**flattening for k, n in counts.items() if k != OTHERS}
             weights = named | ({} if OTHERS not in counts else {OTHERS: min(named.values(), default=1)})
         targets = {k: weights.get(k, min(weights.values(), default=1)) for k in counts}
-        blocks = {k: -(-n // block_documents) for k, n in counts.items()}
-        plan = spark.createDataFrame(schedule(whole_shares(targets), blocks))
+        plan = schedule(spark, targets, {k: -(-n // half_block) for k, n in counts.items()})
     firsts = sizes.select("component", "_first")
     index = F.col("_place") - F.col("_first")
     placed = ranked.join(F.broadcast(firsts) if len(counts) <= FEW_SOURCES else firsts, "component").select(
-        "doc_id", "source", "component", F.floor(index / block_documents).alias("block"),
-        (index % block_documents).alias("_inside"),
+        "doc_id", "source", "component", F.floor(index / half_block).alias("half"), (index % half_block).alias("_inside"),
     )
-    return placed.join(plan, ["component", "block"]).select(
-        "doc_id", "source", "component", "block", "slot", "phase",
-        (F.col("slot") * block_documents + F.col("_inside")).alias("position"),
+    return placed.join(plan, ["component", "half"]).select(
+        "doc_id", "source", "component", F.floor(F.col("half") / 2).alias("block"), "slot", "phase",
+        (F.col("slot") * half_block + F.col("_inside")).alias("position"),
     )
 
 
