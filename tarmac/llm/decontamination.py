@@ -8,8 +8,10 @@ in overlapping bands of diagonals, regions with enough of them are retained,
 and a banded alignment decides.
 
 Only letters and digits are compared, in lower case for A-Z, so changes of
-spacing and punctuation cost no edits. The benchmark goes to every task; it is
-cut into blocks of bounded size, each of which meets all documents.
+spacing and punctuation cost no edits. The benchmark goes to every task. One of
+more than ``BLOCK_BYTES`` is cut into blocks. Then all documents are scanned once
+for runs of letters that share enough q-grams with the whole benchmark, of which
+only a bit map is sent, and the blocks meet the few documents that have one.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import table
+from tarmac.llm.shared import saved, table
 from tarmac.llm.text_arrays import BYTE_CODES, RunHashes, text_slices
 
 WINDOW = 64
@@ -36,6 +38,10 @@ LEAST_LETTERS = 32
 #: Bytes of benchmark text that are sent to the tasks at once, about.
 BLOCK_BYTES = 2_000_000
 
+#: The largest bit map of q-grams, 128 MB. Beyond 100 MB of benchmark more documents
+#: pass it by chance; results stay the same.
+MOST_BITS = 1 << 30
+
 _LETTER = np.zeros(256, bool)
 _LETTER[48:58] = _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -75,6 +81,11 @@ class BenchmarkIndex:
     def budgets(self) -> np.ndarray:
         return (self.windows * EDIT_SHARE).astype(int)
 
+    @property
+    def needs(self) -> np.ndarray:
+        """Fewest q-grams that each item's window shares with a text within its budget."""
+        return np.maximum(self.windows + 1 - GRAM * (self.budgets + 1), 1)
+
 
 def index_items(item_ids: list[int], texts: list[str]) -> BenchmarkIndex:
     column = pa.array(texts, pa.large_string())
@@ -138,8 +149,7 @@ def find_passages(data: np.ndarray, offsets: np.ndarray, index: BenchmarkIndex)
     order = np.lexsort((where, band, item, text))
     where, text, place, item, band = (x[order] for x in (where, text, place, item, band))
     window, budget = index.windows[item], index.budgets[item]
-    need = np.maximum(window + 1 - GRAM * (budget + 1), 1)
-    other = np.arange(len(where)) + need - 1
+    other = np.arange(len(where)) + index.needs[item] - 1
     inside = np.flatnonzero(other < len(where))
     other = other[inside]
     near = (
@@ -212,11 +222,46 @@ def _cleaner(index: BenchmarkIndex) -> Callable:
     return clean
 
 
-def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[BenchmarkIndex]:
-    """Indexes over all items with a text, in blocks of about ``block_bytes``."""
+def _sieve(indexes: Iterator[BenchmarkIndex], size: int) -> Callable:
+    """Lets texts through in which some run of letters may be a window of any of the items.
+
+    ``size`` is the number of bytes of all items.
+    """
+    bits = min(MOST_BITS, 1 << max(16, (16 * size).bit_length()))
+    seen, need = np.zeros(bits // 8, np.uint8), WINDOW
+    for index in indexes:
+        low = index.grams & np.uint64(bits - 1)
+        np.bitwise_or.at(seen, low >> np.uint64(3), (1 << (low & np.uint64(7))).astype(np.uint8))
+        long_enough = np.diff(index.offsets) >= LEAST_LETTERS
+        need = min(need, int(index.needs[long_enough].min(initial=WINDOW)))
+    # The last shared q-gram of a window starts at most so far behind the first.
+    reach = WINDOW - GRAM + int(WINDOW * EDIT_SHARE)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.zeros(batch.num_rows, bool)
+            for first, _, data, offsets in text_slices(batch["text"]):
+                letters, _, at = _letters(data, offsets)
+                low = _grams(letters) & np.uint64(bits - 1)
+                where = np.flatnonzero(seen[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
+                text = np.searchsorted(at, where, "right") - 1
+                start, end = where[:max(len(where) - need + 1, 0)], where[need - 1:]
+                near = (end - start <= reach) & (text[:len(start)] == text[need - 1:])
+                keep[first + text[:len(start)][near]] = True
+            yield batch.filter(pa.array(keep))
+
+    return sift
+
+
+def _items(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
+    """Items with a text, their bytes, and the number of blocks they make."""
     items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("bigint"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes)
+    return items, size, -(-size // block_bytes)
+
+
+def benchmark_blocks(items: DataFrame, blocks: int) -> Iterator[BenchmarkIndex]:
+    """Indexes over all items, one block at a time."""
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).distinct().collect()
         if rows:
@@ -235,13 +280,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_B
     text differs.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    found = [texts.mapInArrow(_matcher(b), MATCHES) for b in benchmark_blocks(benchmark, block_bytes)]
+    items, size, blocks = _items(benchmark, block_bytes)
+    indexes = benchmark_blocks(items, blocks)
+    if blocks > 1:
+        texts = saved(texts.mapInArrow(_sieve(indexes, size), texts.schema))
+        # Each block's leaks are stored before the next index is made.
+        found = [saved(texts.mapInArrow(_matcher(index), MATCHES)) for index in benchmark_blocks(items, blocks)]
+    else:
+        found = [texts.mapInArrow(_matcher(index), MATCHES) for index in indexes]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], MATCHES)
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; all columns stay."""
-    for index in benchmark_blocks(benchmark, block_bytes):
+    """``docs`` without the documents that hold a benchmark passage; all columns stay.
+
+    With a benchmark of several blocks, leaked texts are told by a 64-bit hash.
+    """
+    items, _, blocks = _items(benchmark, block_bytes)
+    if blocks > 1:
+        key = F.xxhash64("text")
+        leaked = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, block_bytes).select("doc_id").distinct()
+        return docs.join(leaked.withColumnRenamed("doc_id", "_leaked"), key == F.col("_leaked"), "left_anti")
+    for index in benchmark_blocks(items, blocks):
         docs = docs.mapInArrow(_cleaner(index), docs.schema)
     return docs
 
