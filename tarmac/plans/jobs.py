@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.operators import delay_ranges, distributions, level_shifts, models, prepare, quality, summaries
+from tarmac.operators import (
+    delay_ranges, distributions, level_shifts, models, prepare, quality, quantile_sketches, summaries,
+)
 from tarmac.operators.fleet import fleet_delays
 from tarmac.operators.ranking import top_airports_by_year
 from tarmac.operators.segments import clean_segments, rejected_segments
@@ -419,3 +421,20 @@ def _publish_dashboard(spark: SparkSession, tables_dir: str, kept: DataFrame) ->
     top_t = publish("airport_forecast_top", forecasts.airport_forecast_top(annual_t))
     publish("airport_forecast_top_monthly", forecasts.airport_forecast_top_monthly(monthly_t, top_t))
     return _report(spark, counts)
+
+
+def delay_quantiles_any_span(
+    spark: SparkSession, tables_dir: str, spans: list[tuple[int, int]] | None = None
+) -> DataFrame:
+    """Median and high quantiles of each airport's delay reports over any spans of months.
+
+    Stores a mergeable sketch per airport and month, then answers from that table
+    alone; see :func:`tarmac.operators.quantile_sketches.span_quantiles`, which
+    answers later questions from the stored table too. Without ``spans`` these are
+    each year, the latest twelve months and all months.
+    """
+    path = os.path.join(job_folder(spark, "delay_quantiles_any_span", tables_dir), "months")
+    accepted = quality.accepted_reports(load_delays(spark, tables_dir)).drop("carrier_name", "airport_name")
+    write_table(quantile_sketches.monthly_sketches(quality.current_reports(accepted)), path)
+    stored = spark.read.parquet(path)
+    return quantile_sketches.span_quantiles(stored, spans or quantile_sketches.usual_spans(stored))
