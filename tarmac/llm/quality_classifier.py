@@ -24,6 +24,8 @@ from tarmac.llm.text_arrays import text_slices, words
 
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 2000
+#: Longer ones, in bytes, are not learned from, so that all fit on the driver. They are scored like any others.
+TRAINING_BYTES = 1 << 20
 
 #: A document counts as good from this score on.
 GOOD_FROM = 0.7
@@ -177,14 +179,16 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
     """Fit the model on at most ``documents`` labelled documents, chosen by a hash of their id.
 
-    The held-out quarter of the documents is never among them. Without any
+    The held-out quarter of the documents is never among them, nor are texts of
+    more than ``TRAINING_BYTES``. Without any
     labelled document all weights are 0, and every score is one half.
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~holdout()).select("doc_id", "quality").distinct()
     # Bounded by the parameter, so it may be broadcast.
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents)
     rows = (
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
+        docs.where(F.octet_length(F.coalesce("text", F.lit(""))) <= TRAINING_BYTES)
+        .select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
         .mapInArrow(_featurize, "quality int, features binary").toArrow()
     )
     width = 1 + 3 * (len(_CLASSES) + 5)
