@@ -29,8 +29,12 @@ from tarmac.llm.shared import saved, table
 #: Entries become whole numbers in steps of 1/1024, so that sums over all rows are exact.
 STEPS, OFFSET = 1024, 100_000
 
-#: A direction in which the vectors spread less than this share of the widest one counts as flat.
-FLAT = 1e-9
+#: A direction in which the vectors spread less than this share of their whole spread counts as
+#: flat. Spreads come from sums of squares, whose rounding errors hide what is much smaller.
+FLAT = 1e-6
+
+#: The same for what lies outside of a basis, which is measured without squares.
+NOTHING_OUTSIDE = 1e-9
 
 
 class Whitening(NamedTuple):
@@ -94,15 +98,15 @@ def _summed(blocks: DataFrame, of: Callable[[np.ndarray], np.ndarray], kind: str
     return np.array([sums[i] for i in range(len(sums))])
 
 
-def _next_directions(wanted: np.ndarray, basis: np.ndarray, flat: float, rng: np.random.Generator) -> np.ndarray:
+def _next_directions(wanted: np.ndarray, basis: np.ndarray, least: float, rng: np.random.Generator) -> np.ndarray:
     """An orthonormal block for the part of ``wanted`` outside of ``basis``.
 
-    Random directions fill the block up where that part is flat, as happens when
+    Random directions fill the block up where that part is below ``least``, as happens when
     the bases are closed under X. They find equal deviations that were missed.
     """
     outside = wanted - basis @ (basis.T @ wanted)
     directions, spread, _ = np.linalg.svd(outside, full_matrices=False)
-    directions = directions[:, spread > flat]
+    directions = directions[:, spread > least]
     width = min(wanted.shape[1], len(basis) - basis.shape[1])
     block = np.column_stack([directions, rng.standard_normal((len(basis), width))])[:, :width]
     for _ in range(2):  # the second time removes rounding errors
@@ -163,7 +167,7 @@ def fit_whitening(
         missing = (images - right @ bidiagonal.T) @ turn[:, :components]
         if left.shape[1] >= components and np.linalg.norm(missing, axis=0).max() <= tolerance * deviations[0]:
             break
-        new = _next_directions(images[:, k:], right, flat, rng)
+        new = _next_directions(images[:, k:], right, NOTHING_OUTSIDE * np.sqrt(total), rng)
     if not left.shape[1]:
         return Whitening(n, sums, np.zeros((size, 0)), np.zeros(0), total / n)
     _, deviations, across = np.linalg.svd(images.T @ right, full_matrices=False)

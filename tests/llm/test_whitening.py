@@ -42,10 +42,22 @@ def test_same_as_the_covariance_matrix(spark):
 def test_equal_and_flat_directions(spark):
     # Four directions of the same spread, two flat ones.
     corners = [[float(s) if k == axis else 0.0 for k in range(6)] for axis in range(4) for s in (-1, 1)]
-    fit = fit_whitening(packed(whole_vectors(frame(spark, corners))))
-    assert len(fit.variances) == 4
-    assert fit.variances == pytest.approx([1024**2 / 4] * 4)
-    assert np.allclose(fit.components.T @ fit.components, np.eye(4)) and np.allclose(fit.components[4:], 0)
+    blocks = packed(whole_vectors(frame(spark, corners)))
+    for seed in range(8):
+        fit = fit_whitening(blocks, seed=seed)
+        assert len(fit.variances) == 4
+        assert fit.variances == pytest.approx([1024**2 / 4] * 4)
+        assert np.allclose(fit.components.T @ fit.components, np.eye(4)) and np.allclose(fit.components[4:], 0)
+
+
+def test_more_flat_directions_than_a_step_takes(spark):
+    # Thirty entries that only differ in three directions, one of them far narrower than the others.
+    rng = np.random.default_rng(5)
+    spread = rng.standard_normal((200, 3)) * [50, 50, 0.05]
+    vectors = (np.round(spread * 1024) / 1024) @ np.eye(3, 30)
+    fit = fit_whitening(packed(whole_vectors(frame(spark, vectors.tolist()))))
+    _, _, explained = expected(vectors, 3)
+    assert fit.variances / fit.total_variance == pytest.approx(explained, rel=1e-4)
 
 
 def test_nothing_to_scale_by(spark):
