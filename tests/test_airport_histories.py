@@ -26,18 +26,30 @@ def every_cut(values, least):
     return min(((len(s), s) for cost, s in cuts if cost <= lowest + 1e-9), default=None)[1]
 
 
-@pytest.mark.parametrize("seed", range(12))
-def test_runs_are_the_best_of_all_cuts(seed):
-    rng = np.random.default_rng(seed)
-    values = np.repeat(rng.integers(0, 40, 4), 4).astype(float)[: rng.integers(8, 17)] + rng.integers(0, 1 + seed % 4 * 5, 1)
-    values = values + rng.integers(0, 1 + seed % 3 * 4, len(values))
-    assert level_shifts.run_starts(values, 3) == every_cut(values, 3)
-
-
-def test_equal_and_short_series_are_one_run():
-    assert level_shifts.run_starts(np.full(40, 3.3)) == [0]
-    assert level_shifts.run_starts(np.arange(23.0) ** 3) == [0]
-    assert level_shifts.run_starts(np.repeat([1.0, 900.0], 12)) == [0, 12]
+def run_starts(spark, many, least):
+    """Where the runs of each series begin."""
+    rows = [
+        (str(k), dt.date(1990 + m // 12, m % 12 + 1, 1), float(v)) for k, values in enumerate(many) for m, v in enumerate(values)
+    ]
+    series = spark.createDataFrame(rows, "airport string, month_start date, minutes double")
+    runs = {}
+    for r in sorted(level_shifts.with_runs(series, least).collect(), key=lambda r: r["month_start"]):
+        runs.setdefault(int(r["airport"]), []).append(r["run"])
+    return [[runs[k].index(run) for run in range(1, max(runs[k]) + 1)] for k in range(len(many))]
+
+
+def test_runs_are_the_best_of_all_cuts(spark):
+    many = []
+    for seed in range(40):
+        rng = np.random.default_rng(seed)
+        values = np.repeat(rng.integers(0, 40, 4), 4).astype(float)[: rng.integers(8, 17)] + rng.integers(0, 1 + seed % 4 * 5, 1)
+        many.append(values + rng.integers(0, 1 + seed % 3 * 4, len(values)))
+    assert run_starts(spark, many, 3) == [every_cut(values, 3) for values in many]
+
+
+def test_equal_and_short_series_are_one_run(spark):
+    many = [np.full(40, 3.3), np.arange(23.0) ** 3, np.repeat([1.0, 900.0], 12), [5.0]]
+    assert run_starts(spark, many, 12) == [[0], [0], [0, 12], [0]]
 
 
 def test_shift_of_an_airport(spark):
