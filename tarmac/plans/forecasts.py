@@ -18,7 +18,7 @@ from tarmac.functions.columns import (
     clamp_min,
     month_label,
 )
-from tarmac.operators import models
+from tarmac.operators import models, seasonal_smoothing
 from tarmac.operators.prepare import complete_rows
 from tarmac.operators.ranking import keep_keys, rank_descending
 from tarmac.sources.tables import scenario_table
@@ -254,3 +254,31 @@ def airport_forest_importances(kept: DataFrame, **params) -> DataFrame:
     return kept.sparkSession.createDataFrame(
         [(n, float(v)) for n, v in zip(names, importances)], "feature string, importance double"
     )
+
+
+def compare_airport_forecasts(totals: DataFrame) -> DataFrame:
+    """Held-out errors of three forecasts of ``airport, year, month, minutes``, one row per month.
+
+    Output: one row per ``model`` ('seasonal_smoothing', 'random_forest',
+    'airport_mean') with ``n, rmse, mae, r2`` over the latest year's months of
+    airports that have earlier ones. Without earlier years there is no row.
+    """
+    stored = totals.persist()
+    try:
+        latest = stored.agg(F.max("year")).first()[0]
+        earlier = stored.where(F.col("year") < F.lit(latest))
+        known = earlier.select("airport").distinct()
+        months = stored.where(F.col("year") == F.lit(latest)).join(known, "airport", "left_semi")
+        rows = []
+        if not earlier.isEmpty():
+            means = earlier.groupBy("airport").agg(F.avg("minutes").alias("prediction"))
+            forest = models.fit_forest(earlier, earlier, label="minutes")
+            scored = {
+                "seasonal_smoothing": seasonal_smoothing.forecast_smoothed(seasonal_smoothing.fit_smoothing(earlier), months),
+                "random_forest": models.score(forest, months),
+                "airport_mean": months.join(means, "airport"),
+            }
+            rows = [(name, *models.evaluate_model(df, "minutes").first()) for name, df in scored.items()]
+    finally:
+        stored.unpersist()
+    return totals.sparkSession.createDataFrame(rows, "model string, n long, rmse double, mae double, r2 double")

@@ -20,9 +20,11 @@ from tarmac.operators import (
     level_shifts,
     metrics,
     models,
+    name_links,
     prepare,
     quality,
     ranking,
+    seasonal_smoothing,
     segments,
     summaries,
     traffic,
@@ -457,3 +459,26 @@ def airport_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delay_spread_between_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of all delay minutes arose at each airport."""
     return delay_spread.delay_spread_between_airports(_current(spark, tables_dir), clean_segments(load_segments(spark, tables_dir)))
+
+
+def airport_name_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport names of the delay reports beside the segments' cities that are spelled alike."""
+    return name_links.airport_name_links(load_delays(spark, tables_dir), load_segments(spark, tables_dir))
+
+
+def _monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airport's total delay per month of kept years."""
+    accepted = quality.accepted_reports(_kept(spark, tables_dir))
+    return level_shifts.monthly_series(quality.current_reports(accepted.drop("carrier_name", "airport_name")))
+
+
+def airport_forecast_seasonal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly delay of each airport in the forecast year, from its own level, trend and season."""
+    totals = _monthly_totals(spark, tables_dir).where(F.col("year") < forecasts.GRID_YEAR)
+    model = seasonal_smoothing.fit_smoothing(totals)
+    return seasonal_smoothing.forecast_smoothed(model, forecasts.forecast_grid(model.select("airport")))
+
+
+def airport_forecast_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of smoothing, the forest and the airport's mean on the latest year, all fitted on earlier ones."""
+    return forecasts.compare_airport_forecasts(_monthly_totals(spark, tables_dir))
