@@ -2,10 +2,10 @@
 
 Two names are linked if few edits (a letter put in, taken out or replaced) turn
 one into the other: one for every five letters of the shorter name, capitals and
-outer spaces aside. Names are not compared with all others. Each edit changes at
-most two of a name's letter pairs, so of one pair more than that, two linked names
-share at least one, whichever pairs are looked at first. Here these are the rarest
-ones, which few other names have. No link is missed.
+outer spaces aside. Names are not compared with all others. An edit changes at most
+two pairs of neighbouring letters, so k edits leave at least one of any 2k + 1 pairs
+as it was. Names are compared if they share one of their 2k + 1 rarest pairs, which
+few other names have. No link is missed.
 """
 
 from __future__ import annotations
