@@ -45,12 +45,24 @@ def segment_rejection_reason(df: DataFrame) -> Column:
     )
 
 
-def clean_segments(segments: DataFrame) -> DataFrame:
+def distinct_by_month(segments: DataFrame) -> DataFrame:
+    """Every row once, and each task's rows from one month or a few neighbouring ones.
+
+    One shuffle serves both, so the rows can be written by month as they are. A
+    large month is shared by several tasks; copies of a row still meet in one,
+    as the row's hash decides which.
+    """
+    dealt = segments.withColumn("_row", F.xxhash64(*segments.columns)).repartitionByRange("YEAR", "MONTH", "_row")
+    return dealt.distinct().drop("_row")
+
+
+def clean_segments(segments: DataFrame, by_month: bool = False) -> DataFrame:
     """One row per distinct valid input row, with normalised codes and lower-case column names.
 
     Rows that differ only in how a code is written are different input rows.
+    ``by_month`` deals them out as :func:`distinct_by_month` does.
     """
-    norm = normalise_segments(segments.distinct())
+    norm = normalise_segments(distinct_by_month(segments) if by_month else segments.distinct())
     ok = norm.where(segment_rejection_reason(norm).isNull())
     return ok.select(*[F.col(c).alias(c.lower()) for c in segments.columns])
 
