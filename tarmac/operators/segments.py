@@ -45,6 +45,16 @@ def segment_rejection_reason(df: DataFrame) -> Column:
     )
 
 
+def copies_together(segments: DataFrame) -> DataFrame:
+    """The same rows, with all copies of a row in one partition.
+
+    Grouping whole rows without this first looks for copies within each input
+    task. Copies are rare, so the task then holds nearly all rows it reads in
+    memory, and still has to send them on.
+    """
+    return segments.repartition(*segments.columns)
+
+
 def distinct_by_month(segments: DataFrame) -> DataFrame:
     """Every row once, and each task's rows from one month or a few neighbouring ones.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import ratio, sum_or_zero
+from tarmac.operators.segments import copies_together
 from tarmac.sources.sinks import checkpoint_root
 
 # The ten hub airports that reachability is measured from.
@@ -75,7 +76,7 @@ def top_routes_by_passengers(segments: DataFrame, k: int = 20) -> DataFrame:
 
 def hub_traffic_share(segments: DataFrame) -> DataFrame:
     """Each origin's share of the year's departures, ranked within the year."""
-    per_origin = segments.distinct().groupBy("YEAR", "ORIGIN").agg(
+    per_origin = copies_together(segments).distinct().groupBy("YEAR", "ORIGIN").agg(
         F.sum("DEPARTURES_PERFORMED").alias("departures")
     )
     year = Window.partitionBy("YEAR")

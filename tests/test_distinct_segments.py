@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tarmac.operators.segments import clean_segments
-from tarmac.plans import jobs
+from tarmac.plans import jobs, reports
 from tarmac.sources.tables import SEGMENT_SCHEMA, load_segments
 
 # Made up for the test.
@@ -46,3 +46,9 @@ def test_rows_by_month_are_distinct_after_one_shuffle(spark, repeated):
     assert clean.count() == 5
     published = jobs.ingest_flight_segments(spark, repeated)
     assert sorted(map(repr, published.collect())) == sorted(map(repr, clean_segments(load_segments(spark, repeated)).collect()))
+
+
+def test_hub_shares_count_copies_once_after_the_shuffle(spark, repeated):
+    shares = reports.hub_traffic_share(spark, repeated)
+    assert "Aggregate" not in before_first_shuffle(shares)
+    assert [tuple(r) for r in shares.collect()] == [(2019, "AAA", 20.0, 1.0, 1)]
