@@ -72,7 +72,7 @@ def clean_segments(segments: DataFrame, by_month: bool = False) -> DataFrame:
     Rows that differ only in how a code is written are different input rows.
     ``by_month`` deals them out as :func:`distinct_by_month` does.
     """
-    norm = normalise_segments(distinct_by_month(segments) if by_month else segments.distinct())
+    norm = normalise_segments(distinct_by_month(segments) if by_month else copies_together(segments).distinct())
     ok = norm.where(segment_rejection_reason(norm).isNull())
     return ok.select(*[F.col(c).alias(c.lower()) for c in segments.columns])
 
@@ -103,7 +103,7 @@ def segment_quality_report(segments: DataFrame, types: DataFrame) -> DataFrame:
     Identical rows are collapsed first (their copy count gives the repeats),
     so the lookup join and the flag sums run over distinct rows.
     """
-    distinct = segments.groupBy(*segments.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = copies_together(segments).groupBy(*segments.columns).agg(F.count(F.lit(1)).alias("_copies"))
     ids = types.select(F.col("AC_TYPEID").alias("_id")).where(F.col("_id").isNotNull()).distinct()
     flagged = distinct.join(ids, distinct["AIRCRAFT_TYPE"] == ids["_id"], "left")
     copies = F.col("_copies")

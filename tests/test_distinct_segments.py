@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tarmac.operators.segments import clean_segments
-from tarmac.plans import jobs, reports
+from tarmac.plans import jobs, monthly_cells, reports
 from tarmac.sources.tables import SEGMENT_SCHEMA, load_segments
 
 # Made up for the test.
@@ -52,3 +52,9 @@ def test_hub_shares_count_copies_once_after_the_shuffle(spark, repeated):
     shares = reports.hub_traffic_share(spark, repeated)
     assert "Aggregate" not in before_first_shuffle(shares)
     assert [tuple(r) for r in shares.collect()] == [(2019, "AAA", 20.0, 1.0, 1)]
+
+
+def test_clean_segments_look_for_copies_after_the_shuffle(spark, repeated):
+    traffic = monthly_cells.traffic_cells(clean_segments(load_segments(spark, repeated)))
+    assert "Aggregate" not in before_first_shuffle(traffic)
+    assert sorted(tuple(r) for r in traffic.collect()) == [("C1", "BBB", 2019, 1, 12.0, 90.0), ("C1", "BBB", 2019, 2, 4.0, 30.0)]
