@@ -21,7 +21,7 @@ def load_factor_by_carrier_month(segments: DataFrame) -> DataFrame:
     Exact repeat rows count once. The load factor is distance-weighted:
     revenue passenger miles over available seat miles.
     """
-    rows = segments.where(F.col("CARRIER").isNotNull()).distinct()
+    rows = copies_together(segments.where(F.col("CARRIER").isNotNull())).distinct()
     agg = rows.groupBy("CARRIER", "YEAR", "MONTH").agg(
         F.sum("DEPARTURES_PERFORMED").alias("departures"),
         F.sum("SEATS").alias("seats"),
@@ -119,7 +119,7 @@ def carrier_year_delay_and_traffic(delays: DataFrame, segments: DataFrame) -> Da
 def airport_traffic_vs_reports(segments: DataFrame, current: DataFrame) -> DataFrame:
     """Arrivals flown into each airport beside the arrivals its reports claim."""
     flown = (
-        segments.where(F.col("CARRIER").isNotNull() & (F.col("CLASS") == "F"))
+        copies_together(segments.where(F.col("CARRIER").isNotNull() & (F.col("CLASS") == "F")))
         .distinct()
         .groupBy(
             F.col("CARRIER").alias("carrier"), F.col("DEST").alias("airport"),

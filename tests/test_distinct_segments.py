@@ -58,3 +58,11 @@ def test_clean_segments_look_for_copies_after_the_shuffle(spark, repeated):
     traffic = monthly_cells.traffic_cells(clean_segments(load_segments(spark, repeated)))
     assert "Aggregate" not in before_first_shuffle(traffic)
     assert sorted(tuple(r) for r in traffic.collect()) == [("C1", "BBB", 2019, 1, 12.0, 90.0), ("C1", "BBB", 2019, 2, 4.0, 30.0)]
+
+
+def test_load_factors_count_copies_once_after_the_shuffle(spark, repeated):
+    factors = reports.load_factor_by_carrier_month(spark, repeated)
+    assert "Aggregate" not in before_first_shuffle(factors)
+    assert sorted(tuple(r) for r in factors.collect()) == [
+        ("C1", 2019, 1, 12.0, 120.0, 90.0, 900.0, 1200.0, 0.75), ("C1", 2019, 2, 4.0, 40.0, 30.0, 300.0, 400.0, 0.75),
+    ]
