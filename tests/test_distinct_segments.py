@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from tarmac.operators import comparisons
 from tarmac.operators.segments import clean_segments
 from tarmac.plans import jobs, monthly_cells, reports
 from tarmac.sources.tables import SEGMENT_SCHEMA, load_segments
@@ -66,3 +67,13 @@ def test_load_factors_count_copies_once_after_the_shuffle(spark, repeated):
     assert sorted(tuple(r) for r in factors.collect()) == [
         ("C1", 2019, 1, 12.0, 120.0, 90.0, 900.0, 1200.0, 0.75), ("C1", 2019, 2, 4.0, 40.0, 30.0, 300.0, 400.0, 0.75),
     ]
+
+
+def test_passenger_minutes_count_copies_once_after_the_shuffle(spark, repeated):
+    # Made up for the test.
+    report = spark.createDataFrame(
+        [("C1", "BBB", 2019, 1, 10.0, 20.0)], "carrier string, airport string, year int, month int, arr_flights double, arr_delay double"
+    )
+    lost = comparisons.passenger_delay_minutes(report, clean_segments(load_segments(spark, repeated)))
+    assert "Aggregate" not in before_first_shuffle(lost)
+    assert [tuple(r) for r in lost.collect()] == [("BBB", 2019, 90.0, 180.0, 2.0, 1.0)]
