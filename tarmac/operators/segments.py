@@ -23,6 +23,9 @@ SEGMENT_MEASURES = (
 
 SEGMENT_CODES = ("CARRIER", "ORIGIN", "DEST")
 
+#: A task that looks for copies keeps its different rows in memory, about 700 bytes each.
+ROWS_PER_TASK = 250_000
+
 
 def normalise_segments(segments: DataFrame) -> DataFrame:
     """Trim and upper-case the carrier and airport codes."""
@@ -45,14 +48,25 @@ def segment_rejection_reason(df: DataFrame) -> Column:
     )
 
 
+def _more_partitions(segments: DataFrame) -> list[int]:
+    """The number of partitions that large tables need for :data:`ROWS_PER_TASK`; empty if the session's will do.
+
+    Counts the rows, which Parquet files state without being read.
+    """
+    needed = -(-segments.count() // ROWS_PER_TASK)
+    usual = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [needed] if needed > usual else []
+
+
 def copies_together(segments: DataFrame) -> DataFrame:
     """The same rows, with all copies of a row in one partition.
 
     Grouping whole rows without this first looks for copies within each input
     task. Copies are rare, so the task then holds nearly all rows it reads in
-    memory, and still has to send them on.
+    memory, and still has to send them on. Larger tables get more partitions,
+    not larger ones.
     """
-    return segments.repartition(*segments.columns)
+    return segments.repartition(*_more_partitions(segments), *segments.columns)
 
 
 def distinct_by_month(segments: DataFrame) -> DataFrame:
@@ -62,7 +76,8 @@ def distinct_by_month(segments: DataFrame) -> DataFrame:
     large month is shared by several tasks; copies of a row still meet in one,
     as the row's hash decides which.
     """
-    dealt = segments.withColumn("_row", F.xxhash64(*segments.columns)).repartitionByRange("YEAR", "MONTH", "_row")
+    hashed = segments.withColumn("_row", F.xxhash64(*segments.columns))
+    dealt = hashed.repartitionByRange(*_more_partitions(segments), "YEAR", "MONTH", "_row")
     return dealt.distinct().drop("_row")
 
 

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from tarmac.operators import comparisons
+from tarmac.operators import comparisons, segments
 from tarmac.operators.segments import clean_segments
 from tarmac.plans import jobs, monthly_cells, reports
 from tarmac.sources.tables import SEGMENT_SCHEMA, load_segments
@@ -77,3 +77,14 @@ def test_passenger_minutes_count_copies_once_after_the_shuffle(spark, repeated):
     lost = comparisons.passenger_delay_minutes(report, clean_segments(load_segments(spark, repeated)))
     assert "Aggregate" not in before_first_shuffle(lost)
     assert [tuple(r) for r in lost.collect()] == [("BBB", 2019, 90.0, 180.0, 2.0, 1.0)]
+
+
+def test_larger_tables_get_more_partitions_to_look_for_copies(spark, repeated, monkeypatch):
+    raw = load_segments(spark, repeated)
+    few = sorted(map(repr, clean_segments(raw).collect()))
+    monkeypatch.setattr(segments, "ROWS_PER_TASK", 1)
+    assert segments.copies_together(raw).rdd.getNumPartitions() == raw.count() == 15
+    plan = clean_segments(raw, by_month=True)._jdf.queryExecution().executedPlan().toString()
+    assert ", 15), REPARTITION_BY_NUM" in plan
+    for by_month in (False, True):
+        assert sorted(map(repr, clean_segments(raw, by_month).collect())) == few
