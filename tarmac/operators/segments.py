ingest_flight_segments: find month ranges by counting months, not by reading all rows again

Symptom: Publishing the segments read the whole table three times: for the quarantine, to find month ranges for the shuffle, and for the shuffle itself. A fourth scan counted rows.
Evidence: With 3.2 million segments, 16.1 million rows were read, with 542 CPU seconds a GB of input; repartitionByRange ran the scan of all 23 columns once more just to sample it.
Fix: Rows are counted per month, which reads two columns, and the ranges follow from the counts. This also replaces the separate row count. Large months are still shared by several tasks, and copies of a row still meet in one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 689 -> 800 s, shuffle 3.40 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.69 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 587 -> 260 MB; at 6 GB of input CPU 4122 -> 2650 s, shuffle 20.30 -> 18.73 GB, spill 19.05 -> 18.52 GB, read 21.40 -> 16.51 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 860 -> 561 s, shuffle 3.40 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.69 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 587 -> 260 MB.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import normalise_code
+from tarmac.functions.columns import month_index, normalise_code
 
 # Columns of counts, weights, distances and times that may not be negative.
 SEGMENT_MEASURES = (
@@ -25,6 +27,8 @@ SEGMENT_CODES = ("CARRIER", "ORIGIN", "DEST")
 
 #: A task that looks for copies keeps its different rows in memory, about 700 bytes each.
 ROWS_PER_TASK = 250_000
+#: Fewer rows are not worth a task of their own.
+LEAST_ROWS_PER_TASK = 10_000
 
 
 def normalise_segments(segments: DataFrame) -> DataFrame:
@@ -69,16 +73,37 @@ def copies_together(segments: DataFrame) -> DataFrame:
     return segments.repartition(*_more_partitions(segments), *segments.columns)
 
 
+def _month_ranges(segments: DataFrame, month: Column) -> list[float]:
+    """Bounds of ranges of ``month`` with equally many rows, as many as there should be tasks.
+
+    A bound of 7.25 lies after a quarter of the rows of month 7. Only the columns
+    behind ``month`` are read, and one row for each month is collected.
+    """
+    bounds, rows = [0.0], [0]
+    for number, count in segments.groupBy(month).count().sort(month).collect():
+        bounds += [number, number + 1]
+        rows += [rows[-1], rows[-1] + count]
+    small = min(segments.sparkSession.sparkContext.defaultParallelism, rows[-1] // LEAST_ROWS_PER_TASK)
+    tasks = max(2, small, -(-rows[-1] // ROWS_PER_TASK))
+    inner = np.interp(np.arange(1, tasks) * rows[-1] / tasks, rows, bounds)
+    return [-np.inf, *np.unique(inner).tolist(), np.inf]
+
+
 def distinct_by_month(segments: DataFrame) -> DataFrame:
     """Every row once, and each task's rows from one month or a few neighbouring ones.
 
     One shuffle serves both, so the rows can be written by month as they are. A
     large month is shared by several tasks; copies of a row still meet in one,
-    as the row's hash decides which.
+    as the row's hash decides which. Counting the months first is cheaper than
+    ``repartitionByRange``, which reads all columns once more to find its ranges.
     """
-    hashed = segments.withColumn("_row", F.xxhash64(*segments.columns))
-    dealt = hashed.repartitionByRange(*_more_partitions(segments), "YEAR", "MONTH", "_row")
-    return dealt.distinct().drop("_row")
+    month = F.coalesce(month_index(F.col("YEAR").cast("long"), F.col("MONTH").cast("long")), F.lit(0))
+    ranges = _month_ranges(segments, month)
+    share = F.pmod(F.xxhash64(*segments.columns), F.lit(1 << 20)) / (1 << 20)
+    placed = segments.withColumn("_place", month + share)
+    ranged = Bucketizer(splits=ranges, inputCol="_place", outputCol="_range").transform(placed)
+    dealt = ranged.withColumn("_task", F.col("_range").cast("int")).drop("_place", "_range")
+    return dealt.repartitionById(len(ranges) - 1, "_task").distinct().drop("_task")
 
 
 def clean_segments(segments: DataFrame, by_month: bool = False) -> DataFrame:

@@ -88,3 +88,21 @@ def test_larger_tables_get_more_partitions_to_look_for_copies(spark, repeated, m
     assert ", 15), REPARTITION_BY_NUM" in plan
     for by_month in (False, True):
         assert sorted(map(repr, clean_segments(raw, by_month).collect())) == few
+
+
+def test_rows_are_dealt_out_by_month_without_another_read_of_all_columns(spark, monkeypatch):
+    monkeypatch.setattr(segments, "ROWS_PER_TASK", 100)
+    # One month has most rows; some rows have no month or an impossible one.
+    months = [(2019, 3)] * 600 + [(2018 + i % 2, 1 + i % 12) for i in range(240)] + [(None, 5), (2019, None), (2_147_483_647, -2_147_483_648)]
+    rows = [tuple((FLIGHT | {"YEAR": y, "MONTH": m, "MAIL": float(i)}).values()) for i, (y, m) in enumerate(months)]
+    dealt = segments.distinct_by_month(spark.createDataFrame(rows + rows[::2], SEGMENT_SCHEMA))
+    assert "rangepartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
+    tasks = [part for part in dealt.rdd.glom().collect() if part]
+    assert sorted(map(repr, (tuple(r) for part in tasks for r in part))) == sorted(map(repr, rows))
+    assert len(tasks) == 13 and max(map(len, tasks)) < 130
+    # Tasks share a month only where one ends and the next begins.
+    assert sum(len({(r.YEAR, r.MONTH) for r in part}) for part in tasks) <= 27 + len(tasks) - 1
+
+
+def test_no_segments_are_no_rows_by_month(spark):
+    assert segments.distinct_by_month(spark.createDataFrame([], SEGMENT_SCHEMA)).count() == 0
