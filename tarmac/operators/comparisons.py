aircraft_delay_estimate: use the segments once and join their totals as they are dealt out

Symptom: The estimate read its largest shuffle twice and sent the same monthly totals through several more.
Evidence: With 3.2 million segments, 283 MB of shuffle data were written and 496 MB read, with 320 CPU seconds a GB of input. Departures per aircraft type and per carrier, airport and month were computed side by side, so repeated segments were removed twice. Totals were grouped by the same keys as the reports but in another order, and had to be shuffled again for the join.
Fix: Departures are summed per type once, and a carrier's total at an airport that month comes from a window over its types. The keys have the reports' order, so the totals join as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 690 -> 641 s, shuffle 2.91 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.81 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 419 -> 705 MB; at 6 GB of input CPU 3203 -> 1999 s, shuffle 18.12 -> 8.09 GB, spill 1.19 -> 0.00 GB, read 4.97 -> 4.92 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 903 -> 664 s, shuffle 2.91 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.81 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 419 -> 705 MB.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import PANDEMIC_YEARS, month_index, ratio
 from tarmac.operators.prepare import exclude_years
 
-_CELL = ("carrier", "airport", "year", "month")
+# Ordered as current reports are grouped, so that totals dealt out by cell join them as they are.
+_CELL = ("year", "month", "carrier", "airport")
 _ROUNDING = 1e-12
 
 
@@ -114,13 +115,11 @@ def aircraft_delay_estimate(current: DataFrame, flown: DataFrame, types: DataFra
     """
     reports = exclude_years(current, excluded_years).where(F.col("arr_delay").isNotNull()).select(*_CELL, "arr_delay")
     names = types.select(F.col("AC_TYPEID").alias("aircraft_type"), F.col("SSD_NAME").alias("ssd_name"))
-    cell = ["carrier", F.col("dest").alias("airport"), "year", "month"]
-    used = flown.where(F.col("departures_performed") > 0)
-    per_name = used.groupBy(*cell, "aircraft_type").agg(F.sum("departures_performed").alias("_own")).join(
-        names, "aircraft_type", "left"
-    ).groupBy(*_CELL, "ssd_name").agg(F.sum("_own").alias("_own"))
-    whole = used.groupBy(*cell).agg(F.sum("departures_performed").alias("_all"))
-    shared = reports.join(whole, list(_CELL), "left").join(per_name, list(_CELL), "left")
+    used = flown.where(F.col("departures_performed") > 0).withColumnRenamed("dest", "airport")
+    per_type = used.groupBy(*_CELL, "aircraft_type").agg(F.sum("departures_performed").alias("_own"))
+    # One row per type, so a cell is a small window.
+    fleet = per_type.withColumn("_all", F.sum("_own").over(Window.partitionBy(*_CELL))).join(names, "aircraft_type", "left")
+    shared = reports.join(fleet, list(_CELL), "left")
     share = F.coalesce(F.col("_own") / F.col("_all"), F.lit(1.0))
     totals = shared.groupBy("carrier", "ssd_name").agg(
         F.sum(F.col("arr_delay") * share).alias("minutes"), F.coalesce(F.sum("_own"), F.lit(0.0)).alias("departures")

@@ -106,3 +106,21 @@ def test_rows_are_dealt_out_by_month_without_another_read_of_all_columns(spark,
 
 def test_no_segments_are_no_rows_by_month(spark):
     assert segments.distinct_by_month(spark.createDataFrame([], SEGMENT_SCHEMA)).count() == 0
+
+
+def test_aircraft_estimate_uses_the_segments_once(spark, tmp_path):
+    # Made up for the test: types 1 and 2 share a name, type 3 has none, type 4 is unknown.
+    flights = [(1, 1.0), (1, 2.0), (2, 3.0), (3, 1.0), (4, 2.0), (None, 1.0), (5, 0.0)]
+    rows = [tuple((FLIGHT | {"AIRCRAFT_TYPE": t, "DEPARTURES_PERFORMED": d}).values()) for t, d in flights]
+    rows += [tuple((FLIGHT | {"CARRIER": None}).values()), tuple((FLIGHT | {"CARRIER": "C2", "MONTH": 2}).values())]
+    spark.createDataFrame(rows + rows, SEGMENT_SCHEMA).write.parquet(str(tmp_path / "flight_segments.parquet"))
+    types = spark.createDataFrame([(1, "Jet"), (2, "Jet"), (3, None), (5, "Prop")], "AC_TYPEID int, SSD_NAME string")
+    current = spark.createDataFrame(
+        [("C1", "BBB", 2019, 1, 100.0), ("C1", "BBB", 2019, 2, 7.0), ("C2", "BBB", 2019, 1, 5.0), ("C2", "BBB", 2019, 2, None)],
+        "carrier string, airport string, year int, month int, arr_delay double",
+    )
+    estimate = comparisons.aircraft_delay_estimate(current, clean_segments(load_segments(spark, str(tmp_path))), types)
+    assert estimate._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {(r.carrier, r.ssd_name): (round(r.minutes, 9), r.departures, round(r.minutes_per_departure or 0, 9)) for r in estimate.collect()} == {
+        ("C1", "Jet"): (60.0, 6.0, 10.0), ("C1", None): (47.0, 4.0, 11.75), ("C2", None): (5.0, 0.0, 0.0),
+    }
