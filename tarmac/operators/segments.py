passenger_delay_minutes: shuffle only the columns in use to remove repeated segments

Symptom: The query shuffled about four times as much as it read, and nearly all of it was columns that it does not use.
Evidence: With 3.2 million segments, 341 MB were shuffled for 90 MB of input, with 252 CPU seconds a GB. 312 MB of that were whole rows of 23 columns, sent on to find copies with distinct().
Fix: clean_segments now tells copies by 128 bits of hashes over the whole row. Columns that nobody asks for later are dropped before the shuffle. Minus zero, NaN, nulls and differently written codes count as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 732 -> 654 s, shuffle 3.51 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 512 -> 705 MB; at 6 GB of input CPU 2694 -> 2148 s, shuffle 21.61 -> 9.64 GB, spill 18.75 -> 0.00 GB, read 5.31 -> 5.31 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 906 -> 437 MB; with hot keys, at 1 GB of input CPU 712 -> 632 s, shuffle 3.51 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 512 -> 705 MB.

@@ -62,15 +62,40 @@ def _more_partitions(segments: DataFrame) -> list[int]:
     return [needed] if needed > usual else []
 
 
-def copies_together(segments: DataFrame) -> DataFrame:
+def copies_together(segments: DataFrame, *by: str) -> DataFrame:
     """The same rows, with all copies of a row in one partition.
 
     Grouping whole rows without this first looks for copies within each input
     task. Copies are rare, so the task then holds nearly all rows it reads in
     memory, and still has to send them on. Larger tables get more partitions,
-    not larger ones.
+    not larger ones. ``by`` names columns that decide the partition, if not all do.
     """
-    return segments.repartition(*_more_partitions(segments), *segments.columns)
+    return segments.repartition(*_more_partitions(segments), *(by or segments.columns))
+
+
+def row_hashes(columns: list[str]) -> dict[str, Column]:
+    """Two hashes of a whole row, 128 bits that copies share and different rows do not.
+
+    ``xxhash64`` passes over nulls, so it is also told where they are.
+    """
+    parts = [*map(F.isnull, columns), *map(F.col, columns)]
+    return {"_hash": F.xxhash64(*parts), "_hash_back": F.xxhash64(*reversed(parts))}
+
+
+def distinct_by_hash(segments: DataFrame) -> DataFrame:
+    """Valid rows once, codes normalised. Only columns that are used later are shuffled.
+
+    ``distinct`` has to move and compare every column. Here copies are told by the
+    hashes of the row, so Spark drops the aggregates of columns that nobody asks for.
+    """
+    hashes = row_hashes(segments.columns)
+    norm = normalise_segments(copies_together(segments.withColumns(hashes), "_hash"))
+    ok = norm.where(segment_rejection_reason(norm).isNull())
+    # Filters on these columns are applied before the shuffle.
+    keys = [*SEGMENT_CODES, "YEAR", "MONTH"]
+    # Copies have equal values, so the largest is the value; adding zero makes minus zero zero.
+    values = {c: F.col(c) + 0.0 if c in SEGMENT_MEASURES else F.col(c) for c in segments.columns if c not in keys}
+    return ok.groupBy(*keys, *hashes).agg(*(F.max(v).alias(c) for c, v in values.items())).drop(*hashes)
 
 
 def _month_ranges(segments: DataFrame, month: Column) -> list[float]:
@@ -112,8 +137,11 @@ def clean_segments(segments: DataFrame, by_month: bool = False) -> DataFrame:
     Rows that differ only in how a code is written are different input rows.
     ``by_month`` deals them out as :func:`distinct_by_month` does.
     """
-    norm = normalise_segments(distinct_by_month(segments) if by_month else copies_together(segments).distinct())
-    ok = norm.where(segment_rejection_reason(norm).isNull())
+    if by_month:
+        norm = normalise_segments(distinct_by_month(segments))
+        ok = norm.where(segment_rejection_reason(norm).isNull())
+    else:
+        ok = distinct_by_hash(segments)
     return ok.select(*[F.col(c).alias(c.lower()) for c in segments.columns])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
@@ -124,3 +125,32 @@ def test_aircraft_estimate_uses_the_segments_once(spark, tmp_path):
     assert {(r.carrier, r.ssd_name): (round(r.minutes, 9), r.departures, round(r.minutes_per_departure or 0, 9)) for r in estimate.collect()} == {
         ("C1", "Jet"): (60.0, 6.0, 10.0), ("C1", None): (47.0, 4.0, 11.75), ("C2", None): (5.0, 0.0, 0.0),
     }
+
+
+def test_only_columns_in_use_are_shuffled_to_find_copies(spark, repeated):
+    # Made up for the test.
+    report = spark.createDataFrame(
+        [("C1", "BBB", 2019, 1, 10.0, 20.0)], "carrier string, airport string, year int, month int, arr_flights double, arr_delay double"
+    )
+    lost = comparisons.passenger_delay_minutes(report, clean_segments(load_segments(spark, repeated)))
+    plan = spark._jvm.PythonSQLUtils.explainString(lost._jdf.queryExecution(), "formatted")
+    shuffled = " ".join(re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan))
+    assert "PASSENGERS" in shuffled and not re.search("SEATS|PAYLOAD|CITY_NAME|CARRIER_NAME|AIR_TIME|CLASS", shuffled)
+
+
+def test_clean_segments_are_those_that_comparing_whole_rows_finds(spark):
+    # Made up for the test: values that moved between columns, nulls, and texts split differently are different rows.
+    changes = [
+        {}, {"FREIGHT": None, "MAIL": 5.0}, {"FREIGHT": 5.0, "MAIL": None}, {"FREIGHT": 5.0, "MAIL": 0.0}, {"FREIGHT": 0.0, "MAIL": 5.0},
+        {"FREIGHT": -0.0}, {"PAYLOAD": math.nan}, {"CARRIER": "c1 "}, {"CARRIER": None}, {"CARRIER": ""}, {"YEAR": None}, {"CLASS": None},
+        {"CARRIER_NAME": "Carrier A", "ORIGIN_CITY_NAME": ""}, {"CARRIER_NAME": "Carrier ", "ORIGIN_CITY_NAME": "A"},
+        {"AIRCRAFT_GROUP": None, "AIRCRAFT_TYPE": 6}, {"AIRCRAFT_GROUP": 6, "AIRCRAFT_TYPE": None}, dict.fromkeys(set(FLIGHT) - {"MONTH"}),
+        {"DEST": "aaa"}, {"MONTH": None}, {"MAIL": -1.0},
+    ]
+    rows = spark.createDataFrame([tuple((FLIGHT | c).values()) for c in changes] * 2, SEGMENT_SCHEMA)
+    whole = segments.normalise_segments(rows.distinct())
+    expected = whole.where(segments.segment_rejection_reason(whole).isNull())
+    found = clean_segments(rows)
+    assert [f.dataType for f in found.schema] == [f.dataType for f in SEGMENT_SCHEMA]
+    assert sorted(repr(tuple(r)) for r in found.collect()) == sorted(repr(tuple(r)) for r in expected.collect())
+    assert found.count() == 16
